@@ -22,11 +22,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from contrail.schemas import BOOKING_FIELDS, BOOKING_KEY
+from contrail.schemas import BOOKING, BOOKING_FIELDS, BOOKING_KEY
 
 CHANGE_ORDER = ("partition", "offset", "event_time")
 
+# Stored change rows: source position and time, then the Booking fields.
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+        *BOOKING.fields,
+    ]
+)
+
 
 def changes_of(bookings: DataFrame, key: Sequence[str] = BOOKING_KEY) -> DataFrame:
     """Decoded bookings that carry a full key, as change rows."""
@@ -61,7 +72,13 @@ def log_changes(changes: DataFrame, log_path: str, batch_id: int, partition_col:
 
 def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Every stored change, all batches."""
-    return spark.read.option("basePath", log_path).parquet(log_path).drop("batch_id")
+    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).option("basePath", log_path).parquet(log_path).drop("batch_id")
+
+
+def read_booking_table(spark: SparkSession, path: str) -> DataFrame:
+    """A Booking table written by this module, also when it holds no rows yet."""
+    return spark.read.schema(BOOKING).parquet(path).select(*BOOKING_FIELDS)
 
 
 def merged_view(spark: SparkSession, base: DataFrame, log_path: str, key: Sequence[str] = BOOKING_KEY) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.upsert import (
+    CHANGE_SCHEMA,
     apply_changes,
     changes_of,
     latest_changes,
     log_changes,
     merged_view,
+    read_booking_table,
     rewrite_touched_partitions,
     write_partitioned,
 )
@@ -67,7 +69,7 @@ def upsert_sunset_merge_on_read(spark: SparkSession, base: str, batch_id: int =
     table_dir, log_dir = f"{run}/sunset_airline", f"{run}/sunset_airline_changes"
     write_partitioned(spark.read.parquet(table_path(base, "sunset_airline")).select(*BOOKING_FIELDS), table_dir)
     log_changes(topic_changes(spark, base, "sunset_topic"), log_dir, batch_id)
-    return merged_view(spark, spark.read.parquet(table_dir), log_dir).select(*BOOKING_FIELDS)
+    return merged_view(spark, read_booking_table(spark, table_dir), log_dir).select(*BOOKING_FIELDS)
 
 
 def upsert_sunset_copy_on_write(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
@@ -79,8 +81,9 @@ def upsert_sunset_copy_on_write(spark: SparkSession, base: str, batch_id: int =
     write_partitioned(landed, table_dir)
     batch = topic_changes(spark, base, "sunset_topic")
     log_changes(batch, log_dir, batch_id)
-    rewrite_touched_partitions(spark, spark.read.parquet(base_dir), log_dir, table_dir, spark.read.parquet(f"{log_dir}/batch_id={batch_id}"))
-    return spark.read.parquet(table_dir).select(*BOOKING_FIELDS)
+    logged = spark.read.schema(CHANGE_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}")
+    rewrite_touched_partitions(spark, read_booking_table(spark, base_dir), log_dir, table_dir, logged)
+    return read_booking_table(spark, table_dir)
 
 
 def describe_airline_table(spark: SparkSession, base: str) -> DataFrame:

@@ -48,3 +48,17 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the scratch root for one job run."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors keep several state variables per key, which needs RocksDB state.
+
+    The provider is chosen when a query first starts and is then fixed by its
+    checkpoint; this switches a session still on the default provider.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
