@@ -332,3 +332,33 @@ GROUP BY topic"""
 FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     [_quality_one("skyone_topic", BOOKING_FIELDS), _quality_one("sunset_topic", BOOKING_FIELDS), _quality_one("flight_topic", FLIGHT_FIELDS)]
 )
+
+
+def itinerary_chains(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Per flyer, the longest chain of connecting upcoming flights across both airlines."""
+    from contrail.operators.chains import longest_chain_per_flyer
+
+    rows = future_arrivals(_bookings(spark, base, ("email_address", "departure_time", "departure_airport_code", "arrival_time", "arrival_airport_code")), as_of)
+    dep, arr = parse_time(F.col("departure_time")), parse_time(F.col("arrival_time"))
+    flights = one_per_position(
+        rows.where(F.col("email_address").isNotNull() & F.col("departure_airport_code").isNotNull() & F.col("arrival_airport_code").isNotNull() & dep.isNotNull())
+        .select("topic", "partition", "offset", "email_address", "departure_airport_code", "arrival_airport_code", dep.alias("dep"), arr.alias("arr"))
+    ).withColumn("id", F.struct("topic", "partition", "offset"))
+    return longest_chain_per_flyer(flights)
+
+
+_CHAIN_FLIGHTS = f"""(SELECT topic, partition, "offset", email_address, departure_airport_code AS dep_ap, arrival_airport_code AS arr_ap,
+        {S.valid_time('departure_time')} AS dep, {S.valid_time('arrival_time')} AS arr
+ FROM {_BOTH} b
+ WHERE {_FUTURE} AND email_address IS NOT NULL AND departure_airport_code IS NOT NULL
+   AND arrival_airport_code IS NOT NULL AND {S.valid_time('departure_time')} IS NOT NULL)"""
+
+ITINERARY_CHAINS_SQL = f"""
+WITH RECURSIVE f AS (SELECT row_number() OVER () AS id, * FROM {_CHAIN_FLIGHTS} x),
+edge AS (SELECT a.id AS a, b.id AS b FROM f a JOIN f b
+         ON a.email_address = b.email_address AND b.dep_ap = a.arr_ap
+        AND b.dep >= a.arr AND b.dep <= a.arr + INTERVAL 24 HOUR AND a.id <> b.id),
+chain(id, len) AS (SELECT id, 1 FROM f
+                   UNION SELECT e.b, c.len + 1 FROM chain c JOIN edge e ON e.a = c.id)
+SELECT f.email_address, CAST(max(c.len) AS BIGINT) AS longest_chain FROM chain c JOIN f USING (id) GROUP BY 1
+"""
