@@ -1,0 +1,29 @@
+"""Schema evolution: older field names mapped onto a newer record schema through its aliases."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+
+def evolve_schema(df: DataFrame, reader_schema: Mapping, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename columns that carry an alias of a reader field to that field's name.
+
+    Columns named neither as a reader field nor as an alias are an error,
+    except those listed in ``keep`` (positions, times and other metadata).
+    Reader fields absent from ``df`` are not added here.
+    """
+    names = {}
+    for field in reader_schema["fields"]:
+        names[field["name"]] = field["name"]
+        for alias in field.get("aliases", []):
+            names.setdefault(alias, field["name"])
+    unknown = [c for c in df.columns if c not in names and c not in keep]
+    if unknown:
+        raise ValueError(f"fields not in the reader schema: {', '.join(unknown)}")
+    renames = {c: names[c] for c in df.columns if c in names and names[c] != c}
+    clash = [new for old, new in renames.items() if new in df.columns]
+    if clash:
+        raise ValueError(f"both a field and its alias are present: {', '.join(clash)}")
+    return df.withColumnsRenamed(renames)

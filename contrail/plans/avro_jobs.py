@@ -142,3 +142,11 @@ def json_to_avro(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "skyone_avro_files")
     write_avro(bookings, path, schema, required)
     return spark.read.format(AVRO_FILE_FORMAT).load(path).select(*BOOKING_FIELDS)
+
+
+def read_avro(spark: SparkSession, path: str, reader_schema: dict | None = None) -> DataFrame:
+    """Avro files, optionally read through a reader schema whose aliases rename older fields."""
+    reader = spark.read.format(AVRO_FILE_FORMAT)
+    if reader_schema is not None:
+        reader = reader.option("avroSchema", A.schema_json_text(reader_schema))
+    return reader.load(path)

@@ -74,3 +74,13 @@ def insert_by_position(spark: SparkSession, table: str, view: str, columns: Iter
     """
     cols = ", ".join(f"`{c}`" for c in columns)
     spark.sql(f"INSERT INTO {_ident(table)} ({cols}) SELECT * FROM {_ident(view)}")
+
+
+def append_table(df: DataFrame, name: str) -> None:
+    """Append rows to a catalog table by column name."""
+    df.select(*spark_columns(df, name)).write.insertInto(name)
+
+
+def spark_columns(df: DataFrame, name: str) -> list[str]:
+    """``df``'s columns in the table's stored order (partition columns last)."""
+    return [c for c in df.sparkSession.table(name).columns]

@@ -1,0 +1,68 @@
+"""Generated bookings: valid values, independence from partitioning, publish-and-upsert pipeline."""
+
+from __future__ import annotations
+
+import json
+
+import pytest
+from pyspark.sql import functions as F
+
+from contrail.functions.times import minutes_between, parse_time
+from contrail.operators.evolve import evolve_schema
+from contrail.operators.upsert import read_booking_table, write_partitioned
+from contrail.schemas import BOOKING, BOOKING_FIELDS
+from contrail.session import new_run_dir
+from contrail.sources.generate import AIRPORTS, generate_bookings
+from contrail.streaming.jobs import generated_ingest_stream, read_batches
+
+
+def test_generated_values_follow_the_rules(spark):
+    df = generate_bookings(spark, 2000, "Sunset", seed=3, today="2026-03-02")
+    dep, arr = parse_time(F.col("departure_time")), parse_time(F.col("arrival_time"))
+    bad = df.where(
+        dep.isNull()
+        | arr.isNull()
+        | (minutes_between(dep, arr) != F.col("flight_duration"))
+        | ~F.col("flight_duration").between(60, 1319)
+        | (F.col("departure_airport_code") == F.col("arrival_airport_code"))
+        | ~F.col("departure_airport_code").isin(*AIRPORTS)
+        | ~F.col("ticket_price").between(500, 1499)
+        | ~F.col("flight_number").startswith("SUN")
+        | ~F.col("confirmation_code").rlike("^SUN[A-Z]{6}$")
+        | ~F.col("email_address").rlike("^[A-Z]{5}@email.com$")
+        | (F.second(dep) != 0)
+    )
+    assert bad.count() == 0
+    assert df.select("email_address").distinct().count() <= 100
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = generate_bookings(spark, 500, "SkyOne", seed=1, today="2026-03-02")
+    b = generate_bookings(spark, 300, "SkyOne", seed=1, today="2026-03-02").unionByName(generate_bookings(spark, 200, "SkyOne", seed=1, today="2026-03-02", start=300))
+    assert sorted(map(tuple, a.repartition(7).collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_publish_and_upsert_pipeline(spark):
+    run = new_run_dir(spark, "ingest-gen")
+    base_dir, table_dir, log_dir, topic_dir, source = (f"{run}/{p}" for p in ("base", "table", "log", "topic", "src"))
+    write_partitioned(spark.createDataFrame([], BOOKING), base_dir)
+    write_partitioned(spark.createDataFrame([], BOOKING), table_dir)
+    rows = generate_bookings(spark, 400, "SkyOne", seed=5, flyers=5, today="2026-03-02").withColumn("event_time", F.current_timestamp())
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    generated_ingest_stream(stream, "skyone", topic_dir, base_dir, table_dir, log_dir, f"{run}/ck", {"availableNow": True}).awaitTermination()
+    published = read_batches(spark, topic_dir)
+    assert published.count() == 400
+    assert set(json.loads(published.first()["value"].decode())) == set(BOOKING_FIELDS)
+    table = read_booking_table(spark, table_dir)
+    expected = rows.groupBy("email_address", "departure_airport_code", "arrival_airport_code").agg(F.max_by("confirmation_code", "seq").alias("code"))
+    got = {(r[0], r[1], r[2], r[3]) for r in table.select("email_address", "departure_airport_code", "arrival_airport_code", "confirmation_code").collect()}
+    assert got == {tuple(r) for r in expected.collect()}
+
+
+def test_evolve_schema_renames_aliases_and_rejects_unknown(spark):
+    reader = {"fields": [{"name": "email_address", "type": "string"}, {"name": "confirmation_code", "type": "string", "aliases": ["confirmation"]}]}
+    df = spark.createDataFrame([("a@x", "C1")], "email_address string, confirmation string")
+    assert evolve_schema(df, reader).columns == ["email_address", "confirmation_code"]
+    with pytest.raises(ValueError):
+        evolve_schema(spark.createDataFrame([("a@x", 1)], "email_address string, stray int"), reader)
