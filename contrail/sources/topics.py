@@ -83,13 +83,20 @@ def decode_bookings(topic_df: DataFrame, fields: tuple[str, ...] = BOOKING_FIELD
     ``quarantine`` for the rows set aside. Copies are not yet collapsed, so
     callers can narrow the frame before ``one_per_position``.
     """
-    doc = J.parse_payload(F.col("value"))
     wanted = [c for c, name in zip(booking_columns(F.col("_doc")), BOOKING_FIELDS) if name in fields]
-    return (
-        topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), doc.alias("_doc"))
-        .where(F.col("_doc").isNotNull())
-        .select("topic", "partition", "offset", "event_time", *wanted)
-    )
+    return parsed_documents(topic_df).select("topic", "partition", "offset", "event_time", *wanted)
+
+
+def parsed_documents(topic_df: DataFrame) -> DataFrame:
+    """Position, event time and the parsed JSON object (``_doc``) of each decodable record.
+
+    Each record yields zero or one document through a generator, so the
+    parse runs once per record: filters on decoded fields stop at the
+    generator instead of being pushed below it and re-parsing the payload.
+    """
+    doc = J.parse_payload(F.col("value"))
+    present = F.filter(F.array(doc), lambda d: d.isNotNull())
+    return topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), F.explode(present).alias("_doc"))
 
 
 def decode_flights(topic_df: DataFrame) -> DataFrame:
@@ -105,11 +112,7 @@ def decode_flights(topic_df: DataFrame) -> DataFrame:
         if name == "confirmation_code":
             value = F.coalesce(value, J.string_field(doc, "confirmation"))
         cols.append(value.alias(name))
-    return (
-        topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), J.parse_payload(F.col("value")).alias("_doc"))
-        .where(F.col("_doc").isNotNull())
-        .select("topic", "partition", "offset", "event_time", *cols)
-    )
+    return parsed_documents(topic_df).select("topic", "partition", "offset", "event_time", *cols)
 
 
 def quarantine(topic_df: DataFrame) -> DataFrame:
