@@ -37,8 +37,13 @@ def _run_database(run_dir: str) -> str:
 
 
 def topic_changes(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    """Keyed booking changes of one topic, one per source position."""
-    return changes_of(one_per_position(decode_bookings(read_topic_table(spark, table_path(base, topic)))))
+    """Keyed booking changes of one topic.
+
+    Copies of a record share their position and content, so the winner rule
+    (greatest offset per partition) picks the same row whether or not copies
+    are collapsed first; no separate shuffle is spent on collapsing them.
+    """
+    return changes_of(decode_bookings(read_topic_table(spark, table_path(base, topic))))
 
 
 def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
