@@ -6,8 +6,9 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The only accepted shape of a booking time: zero-padded, no zone, no fraction.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -51,6 +52,16 @@ def format_iso_millis(ts: Column) -> Column:
     return F.date_format(ts, ISO_MILLIS_FORMAT)
 
 
+def format_time(df: DataFrame, name: str, iso_millis: bool = False) -> Column:
+    """Column ``name`` of ``df`` as booking-time text, or ISO text with milliseconds.
+
+    A column that already holds text passes through unchanged.
+    """
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return F.col(name)
+    return format_iso_millis(F.col(name)) if iso_millis else F.date_format(F.col(name), "yyyy-MM-dd HH:mm:ss")
+
+
 def utc_now() -> Column:
     """The current UTC wall clock as TIMESTAMP_NTZ.
 

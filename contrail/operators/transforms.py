@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contrail.functions.times import as_of_column, minutes_between, parse_time
@@ -17,14 +17,22 @@ from contrail.schemas import BOOKING, FLIGHT_FIELDS
 FlightColumns = [f for f in FLIGHT_FIELDS if f != "airline"]
 
 
-def future_arrivals(df: DataFrame, as_of: str | Column | None = None) -> DataFrame:
+def future_arrivals(df: DataFrame, as_of: str | Column | None = None, rejects: Observation | None = None) -> DataFrame:
     """Keep rows whose arrival time is valid and strictly later than ``as_of``.
 
     ``as_of`` is UTC wall-clock text, a column, or None for the current time
     (fixed per query, or per micro-batch on a stream). Null or malformed
-    arrival times are dropped.
+    arrival times are dropped; pass an ``Observation`` to count them, with
+    the past arrivals, as the job runs.
     """
-    return df.where(parse_time(F.col("arrival_time")) > as_of_column(as_of))
+    arrival = parse_time(F.col("arrival_time"))
+    if rejects is not None:
+        df = df.observe(
+            rejects,
+            F.count(F.when(arrival.isNull(), True)).alias("unreadable_arrivals"),
+            F.count(F.when(arrival <= as_of_column(as_of), True)).alias("past_arrivals"),
+        )
+    return df.where(arrival > as_of_column(as_of))
 
 
 def to_flights(df: DataFrame, airline: str | Column, keep: Iterable[str] = ()) -> DataFrame:

@@ -76,17 +76,35 @@ def booking_columns(doc: Column) -> list[Column]:
     return cols
 
 
-def decode_bookings(topic_df: DataFrame, fields: tuple[str, ...] = BOOKING_FIELDS) -> DataFrame:
+def decode_bookings(topic_df: DataFrame, fields: tuple[str, ...] = BOOKING_FIELDS, strict: bool = False) -> DataFrame:
     """JSON booking records -> position, event time and typed Booking fields.
 
-    Records whose value is not a UTF-8 JSON object are dropped; see
-    ``quarantine`` for the rows set aside. Copies are not yet collapsed, so
-    callers can narrow the frame before ``one_per_position``.
+    Lenient (default): records whose value is not a UTF-8 JSON object are
+    dropped (``quarantine`` lists them) and unknown fields are ignored.
+    ``strict=True`` instead fails the job on the first such record or field.
+    Copies are not yet collapsed, so callers can narrow the frame before
+    ``one_per_position``.
     """
+    if strict:
+        topic_df = require_strict_json(topic_df, BOOKING_FIELDS)
     wanted = [c for c, name in zip(booking_columns(F.col("_doc")), BOOKING_FIELDS) if name in fields]
     return parsed_documents(topic_df).select("topic", "partition", "offset", "event_time", *wanted)
 
 
+def require_strict_json(topic_df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """Pass records through, failing the job on a payload that does not decode or has an unknown field."""
+    status = J.payload_status(F.col("value"))
+    keys = F.json_object_keys(J.payload_text(F.col("value")))
+    unknown = F.array_except(keys, F.array(*[F.lit(f) for f in fields]))
+    position = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    check = (
+        F.when(status != J.DECODED, F.raise_error(F.concat(F.lit("undecodable record "), position, F.lit(": "), status)))
+        .when(F.size(unknown) > 0, F.raise_error(F.concat(F.lit("unknown field in record "), position, F.lit(": "), F.array_join(unknown, ","))))
+    )
+    # The check sits in a filter so that Spark cannot prune it away.
+    return topic_df.where(check.isNull())
+
+
 def parsed_documents(topic_df: DataFrame) -> DataFrame:
     """Position, event time and the parsed JSON object (``_doc``) of each decodable record.
 

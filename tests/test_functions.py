@@ -87,3 +87,22 @@ def test_encode_json_writes_nulls(spark):
     df = spark.createDataFrame([("a@x", None)], "email_address string, airline string")
     text = df.select(J.encode_json("email_address", "airline")).first()[0]
     assert json.loads(text) == {"email_address": "a@x", "airline": None}
+
+
+def test_strict_decoding_fails_on_bad_records(spark):
+    import pytest
+
+    # Made-up payloads: one clean booking, then an unknown field, then a broken value.
+    clean = envelope_rows(spark, "skyone", [json.dumps({"email_address": "a@x"})])
+    assert decode_bookings(clean, strict=True).count() == 1
+    for bad in (json.dumps({"email_address": "a@x", "notes": "n"}), "{bad"):
+        with pytest.raises(Exception, match="unknown field|undecodable"):
+            decode_bookings(envelope_rows(spark, "skyone", [bad]), strict=True).collect()
+
+
+def test_format_time_passes_text_through(spark):
+    from contrail.functions.times import format_time
+
+    df = spark.createDataFrame([("2025-01-01 10:00:00", datetime(2025, 1, 1, 10, 0))], "s string, t timestamp_ntz")
+    row = df.select(format_time(df, "s").alias("s"), format_time(df, "t").alias("t"), format_time(df, "t", iso_millis=True).alias("i")).first()
+    assert tuple(row) == ("2025-01-01 10:00:00", "2025-01-01 10:00:00", "2025-01-01T10:00:00.000")
