@@ -76,19 +76,21 @@ def consolidate_tables(spark: SparkSession, base: str, buckets: int = 16) -> Dat
     )
     rows = require_complete(union_feeds([skyone, sunset]), FLIGHT_FIELDS).select("airline", "partition", "offset", *flight_cols)
     location = new_run_dir(spark, "flight_keyed")
-    write_keyed(rows, location, buckets)
-    return spark.read.parquet(location).select("airline", "partition", "offset", *flight_cols)
+    table = "flight_keyed_" + location.rsplit("-", 1)[-1]
+    write_keyed(rows, table, location, buckets)
+    return spark.table(table).select("airline", "partition", "offset", *flight_cols)
 
 
-def write_keyed(rows: DataFrame, location: str, buckets: int, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:
-    """Write rows clustered by ``key_cols`` into ``buckets`` hash buckets, with JSON key and value encodings.
+def write_keyed(rows: DataFrame, table: str, location: str, buckets: int, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:
+    """Save rows as a table bucketed by ``key_cols``, with JSON key and value encodings beside them.
 
-    Rows of one key land in one bucket file, as a keyed topic would place them
-    in one partition; ``key_json`` and ``value_json`` carry the two encodings.
+    Rows of one key land in one bucket, as a keyed topic places them in one
+    partition, and later joins or aggregations on the key read the buckets
+    without a shuffle. ``key_json`` and ``value_json`` are the two encodings.
     """
     value_cols = [c for c in rows.columns if c not in key_cols]
     encoded = rows.withColumn("key_json", J.encode_json(*key_cols)).withColumn("value_json", J.encode_json(*value_cols))
-    encoded.repartition(buckets, *key_cols).write.mode("errorifexists").parquet(location)
+    encoded.write.bucketBy(buckets, *key_cols).sortBy(*key_cols).option("path", location).mode("errorifexists").saveAsTable(table)
 
 
 def repeated_confirmation_codes(spark: SparkSession, base: str) -> DataFrame:
