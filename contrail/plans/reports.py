@@ -209,12 +209,14 @@ def late_records(spark: SparkSession, base: str, block_offsets: int = 1 << 20) -
     has a single partition.
     """
     tables = ("skyone_topic", "sunset_topic", "flight_topic", "skyone_avro_topic")
-    recs = one_per_position(union_feeds([read_topic_table(spark, table_path(base, t)).select("topic", "partition", "offset", "timestamp") for t in tables]))
-    recs = recs.withColumn("block", F.floor(F.col("offset") / block_offsets))
-    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = recs.groupBy("topic", "partition", "block").agg(F.max("timestamp").alias("block_max"))
+    landed = union_feeds([read_topic_table(spark, table_path(base, t)).select("topic", "partition", "offset", "timestamp") for t in tables])
+    block = F.floor(F.col("offset") / block_offsets).alias("block")
+    # Block maxima need no collapse of copies: a copy repeats a timestamp.
+    blocks = landed.groupBy("topic", "partition", block).agg(F.max("timestamp").alias("block_max"))
     before = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select("topic", "partition", "block", F.max("block_max").over(before).alias("before_block"))
+    in_block = Window.partitionBy("topic", "partition", "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    recs = one_per_position(landed).withColumn("block", block)
     prev_max = F.greatest(F.col("within_block"), F.col("before_block"))
     return (
         recs.withColumn("within_block", F.max("timestamp").over(in_block))

@@ -49,10 +49,17 @@ def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 def one_per_position(df: DataFrame, position: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Keep one row per source position; copies of a record are identical rows.
 
-    Callers apply this after decoding, filtering and projecting, which are all
-    row-wise, so the shuffle carries only the columns that are still needed.
+    Copies agree in every column, and decoding, filtering and projection are
+    row-wise, so collapsing whole-row duplicates keeps exactly one row per
+    position. Grouping on all columns needs no aggregation buffer, which
+    lets Spark use a hash aggregate rather than sorting wide rows. Callers
+    apply this after narrowing the frame, so the shuffle carries only the
+    columns that are still needed.
     """
-    return df.dropDuplicates(list(position))
+    missing = [c for c in position if c not in df.columns]
+    if missing:
+        raise ValueError(f"position columns missing: {missing}")
+    return df.distinct()
 
 
 def airline_of(topic: Column) -> Column:
