@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.session import ensure_checkpoint_dir
+
 DAY_SECONDS = 86400
 
 
@@ -37,6 +39,7 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
     """
     if max_gap_seconds > DAY_SECONDS:
         raise ValueError("connection windows longer than a day need more day copies")
+    ensure_checkpoint_dir(flights.sparkSession)
     base = flights.select(
         "id",
         "email_address",

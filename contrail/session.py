@@ -62,3 +62,13 @@ def ensure_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, "") != ROCKSDB_PROVIDER:
         spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The context's reliable checkpoint folder, set under the scratch root only if unset."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = new_run_dir(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
