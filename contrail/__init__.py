@@ -6,5 +6,3 @@ rolled up into cumulative per-flyer statistics over event-time windows.
 Every operator is a plain ``DataFrame -> DataFrame`` function, so the same
 code runs on bounded tables and on Structured Streaming sources.
 """
-
-__all__ = ["schemas"]

@@ -75,11 +75,6 @@ def price_field(doc: Column, name: str = "ticket_price") -> Column:
     return F.when(numeric, F.try_variant_get(member, "$", PRICE_TYPE.simpleString()))
 
 
-def member_names(doc: Column) -> Column:
-    """The member names of a decoded object, as an array of strings."""
-    return F.json_object_keys(F.to_json(doc))
-
-
 def encode_json(*cols: Column | str) -> Column:
     """Columns -> one JSON object text, nulls written out rather than omitted."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

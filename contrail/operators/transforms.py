@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from contrail.functions.times import as_of_column, minutes_between, parse_time
 from contrail.schemas import BOOKING, FLIGHT_FIELDS
 
-FlightColumns = [f for f in FLIGHT_FIELDS if f != "airline"]
+# Flight fields a booking supplies; the airline tag is added.
+FLIGHT_COLUMNS = [f for f in FLIGHT_FIELDS if f != "airline"]
 
 
 def future_arrivals(df: DataFrame, as_of: str | Column | None = None, rejects: Observation | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def future_arrivals(df: DataFrame, as_of: str | Column | None = None, rejects: O
 def to_flights(df: DataFrame, airline: str | Column, keep: Iterable[str] = ()) -> DataFrame:
     """Booking rows -> Flight rows tagged with ``airline``; ``keep`` carries extra columns."""
     tag = F.lit(airline) if isinstance(airline, str) else airline
-    return df.select(*keep, *FlightColumns, tag.alias("airline"))
+    return df.select(*keep, *FLIGHT_COLUMNS, tag.alias("airline"))
 
 
 def union_feeds(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,12 +74,13 @@ def project_except(df: DataFrame, drop: Iterable[str], add: Mapping[str, Column]
 def conform_bookings(df: DataFrame) -> DataFrame:
     """Put Booking fields in declared order and types; prices as DECIMAL(10,2).
 
-    A price that does not fit becomes null rather than failing the job.
+    A value that does not convert, such as a price too large for the type,
+    becomes null rather than failing the job; a missing field is null.
     """
-    cols = []
-    for field in BOOKING.fields:
-        c = F.col(field.name)
-        cols.append((c.try_cast(field.dataType) if field.name != "ticket_price" else c.try_cast("decimal(10,2)")).alias(field.name))
+    cols = [
+        (F.col(field.name).try_cast(field.dataType) if field.name in df.columns else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in BOOKING.fields
+    ]
     return df.select(*[c for c in df.columns if c not in BOOKING.fieldNames()], *cols)
 
 

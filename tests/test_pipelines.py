@@ -105,3 +105,13 @@ def test_copies_collapse_but_retries_count(spark):
     assert one_per_position(decode_bookings(copies)).count() == 2
     assert set(BOOKING_FIELDS) <= set(decode_bookings(copies).columns)
     assert decode_bookings(copies).where(F.col("offset") == 0).count() == 2
+
+
+def test_conform_orders_and_types_booking_fields(spark):
+    from contrail.operators.transforms import conform_bookings
+
+    df = spark.createDataFrame([("x", "750.00", "90", "a@x")], "extra string, ticket_price string, flight_duration string, email_address string")
+    out = conform_bookings(df)
+    assert out.columns == ["extra", *BOOKING_FIELDS]
+    row = out.first()
+    assert row["ticket_price"] == Decimal("750.00") and row["flight_duration"] == 90 and row["aircraft"] is None
