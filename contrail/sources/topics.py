@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import json_payloads as J
+from contrail.functions.columns import computed_once
 from contrail.schemas import AIRLINE_BY_TOPIC, BOOKING_FIELDS, ENVELOPE, FLIGHT_FIELDS
 
 
@@ -142,8 +143,6 @@ def decode_flights(topic_df: DataFrame) -> DataFrame:
 
 def quarantine(topic_df: DataFrame) -> DataFrame:
     """Records whose value does not decode, with the reason, one per position."""
-    return one_per_position(
-        topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), J.payload_status(F.col("value")).alias("reason")).where(
-            F.col("reason") != J.DECODED
-        )
-    )
+    status = computed_once(J.payload_status(F.col("value")))
+    flagged = topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), status.alias("reason"))
+    return one_per_position(flagged.where(F.col("reason") != J.DECODED))
