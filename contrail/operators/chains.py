@@ -74,6 +74,8 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
         rounds += 1
         updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
         changed = updated.join(lengths.withColumnRenamed("length", "old"), "id").where(F.col("length") != F.col("old")).limit(1).count()
+        if lengths.storageLevel.useMemory or lengths.storageLevel.useDisk:
+            lengths.unpersist()
         lengths = updated
         if changed == 0:
             break
