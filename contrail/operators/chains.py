@@ -72,7 +72,11 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
         best_before = events.withColumn("before", F.max("length").over(frame)).where(F.col("id").isNotNull())
         updated = best_before.select("id", (F.coalesce(F.col("before"), F.lit(0)) + 1).cast("long").alias("length"))
         rounds += 1
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
+        if rounds % checkpoint_every == 0:
+            updated = updated.checkpoint()
+        else:
+            updated = updated.cache()
+            updated.count()
         changed = updated.join(lengths.withColumnRenamed("length", "old"), "id").where(F.col("length") != F.col("old")).limit(1).count()
         if lengths.storageLevel.useMemory or lengths.storageLevel.useDisk:
             lengths.unpersist()
