@@ -4,7 +4,9 @@ Flight B connects after flight A of the same flyer when B leaves from the
 airport where A lands, at or after A lands and at most a window (24 hours)
 later. Chain lengths follow ``L(B) = 1 + max L(A)`` over the flights B
 connects after, and flights strictly rise in departure time along a chain,
-so the lengths settle after as many rounds as the longest chain.
+so the lengths settle after as many rounds as the longest chain. A flight
+that lands no later than it departs could close a loop of connections, so it
+may end a chain but is never followed by another flight.
 
 Each round is a range-window maximum, never a pairing of flights: landings
 and departures of one flyer at one airport are sorted by time, and every
@@ -59,7 +61,7 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
     frame = Window.partitionBy("email_address", "airport", "day").orderBy("t").rangeBetween(-max_gap_seconds, Window.currentRow)
     rounds = 0
     while True:
-        landings = base.join(lengths, "id").select(
+        landings = base.where(F.col("arr_s") > F.col("dep_s")).join(lengths, "id").select(
             "email_address",
             F.col("arrival_airport_code").alias("airport"),
             F.col("arr_s").alias("t"),
