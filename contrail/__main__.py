@@ -47,6 +47,7 @@ JOBS = {
         reports.late_records,
         reports.dedupe_replayed_records,
         reports.itinerary_chains,
+        reports.next_flight_per_flyer,
         avro_jobs.decode_booking_avro,
         avro_jobs.avro_frame_audit,
         avro_jobs.avro_to_json,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import json_payloads as J
+from contrail.operators.chains import longest_chain_per_flyer
 from contrail.functions.times import minutes_between, parse_time
 from contrail.operators.transforms import future_arrivals, union_feeds
 from contrail.plans import sql_fragments as S
@@ -338,8 +339,6 @@ FEED_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
 
 def itinerary_chains(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Per flyer, the longest chain of connecting upcoming flights across both airlines."""
-    from contrail.operators.chains import longest_chain_per_flyer
-
     rows = future_arrivals(_bookings(spark, base, ("email_address", "departure_time", "departure_airport_code", "arrival_time", "arrival_airport_code")), as_of)
     dep, arr = parse_time(F.col("departure_time")), parse_time(F.col("arrival_time"))
     flights = one_per_position(
@@ -349,6 +348,37 @@ def itinerary_chains(spark: SparkSession, base: str, as_of: str = AS_OF) -> Data
     return longest_chain_per_flyer(flights)
 
 
+def next_flight_per_flyer(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Each flyer's next upcoming flight across both airlines: the earliest valid departure.
+
+    Ties on departure time go to the airline name, then the source partition
+    and offset. ``min_by`` is aggregated partially before the shuffle, so a
+    flyer with very many bookings still sends one row per map task.
+    """
+    rows = future_arrivals(
+        _bookings(spark, base, ("email_address", "departure_time", "departure_airport_code", "arrival_time", "arrival_airport_code", "flight_number")), as_of
+    )
+    dep = parse_time(F.col("departure_time"))
+    rows = rows.where(F.col("email_address").isNotNull() & dep.isNotNull()).withColumn("dep", dep)
+    flight = F.struct("airline", "departure_time", "departure_airport_code", "arrival_time", "arrival_airport_code", "flight_number", "partition", "offset")
+    order = F.struct("dep", "airline", "partition", "offset")
+    return (
+        rows.groupBy("email_address")
+        .agg(F.min_by(flight, order).alias("next"))
+        .select("email_address", *[F.col(f"next.{c}").alias(c) for c in ("airline", "departure_time", "departure_airport_code", "arrival_time", "arrival_airport_code", "flight_number", "partition", "offset")])
+    )
+
+
+NEXT_FLIGHT_PER_FLYER_SQL = f"""
+SELECT email_address, airline, departure_time, departure_airport_code, arrival_time, arrival_airport_code, flight_number, partition, "offset"
+FROM (SELECT *, row_number() OVER (PARTITION BY email_address
+                                   ORDER BY {S.valid_time('departure_time')}, airline, partition, "offset") AS pick
+      FROM {_BOTH} b
+      WHERE {_FUTURE} AND email_address IS NOT NULL AND {S.valid_time('departure_time')} IS NOT NULL) x
+WHERE pick = 1
+"""
+
+
 _CHAIN_FLIGHTS = f"""(SELECT topic, partition, "offset", email_address, departure_airport_code AS dep_ap, arrival_airport_code AS arr_ap,
         {S.valid_time('departure_time')} AS dep, {S.valid_time('arrival_time')} AS arr
  FROM {_BOTH} b
