@@ -32,19 +32,24 @@ def scratch_root(spark: SparkSession) -> str:
     on the context is used next, then the session's warehouse directory, which
     is shared storage on any cluster that keeps tables.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        context = _context(spark)
+        if context is not None:
+            root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_contrail"
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the scratch root for one job run."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -66,9 +71,12 @@ def ensure_rocksdb_state(spark: SparkSession) -> None:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's reliable checkpoint folder, set under the scratch root only if unset."""
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        return scratch_root(spark)
+    current = context.getCheckpointDir()
     if current:
         return current
     folder = new_run_dir(spark, "checkpoints")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
