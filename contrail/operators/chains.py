@@ -34,59 +34,65 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
     """Per flight id, the length of the longest chain ending with that flight.
 
     ``flights`` has ``id``, ``email_address``, ``departure_airport_code``,
-    ``arrival_airport_code``, ``dep`` and ``arr`` (timestamps). The loop runs
-    one Spark job per round to test for change. The flights are checkpointed
-    once, so rounds never recompute their decoding, and the lengths are
-    checkpointed every ``checkpoint_every`` rounds to cut the plan's lineage.
+    ``arrival_airport_code``, ``dep`` and ``arr`` (timestamps). Each round is
+    one shuffle: the flights, carrying their current lengths, are turned into
+    departure and landing events and one window pass gives every flight its
+    new length. A count on the materialized round tests for change; every
+    ``checkpoint_every`` rounds the state is checkpointed to cut its lineage.
     """
     if max_gap_seconds > DAY_SECONDS:
         raise ValueError("connection windows longer than a day need more day copies")
     ensure_checkpoint_dir(flights.sparkSession)
-    base = flights.select(
+    state = flights.select(
         "id",
         "email_address",
         "departure_airport_code",
         "arrival_airport_code",
         _seconds(F.col("dep")).alias("dep_s"),
         _seconds(F.col("arr")).alias("arr_s"),
+        F.lit(1).cast("long").alias("length"),
     ).checkpoint()
-    departures = base.select(
-        "id",
-        "email_address",
-        F.col("departure_airport_code").alias("airport"),
-        F.col("dep_s").alias("t"),
-        F.floor(F.col("dep_s") / DAY_SECONDS).alias("day"),
-    ).cache()
-    lengths = base.select("id", F.lit(1).cast("long").alias("length"))
+    carried = ["departure_airport_code", "arrival_airport_code", "dep_s", "arr_s"]
     frame = Window.partitionBy("email_address", "airport", "day").orderBy("t").rangeBetween(-max_gap_seconds, Window.currentRow)
     rounds = 0
     while True:
-        landings = base.where(F.col("arr_s") > F.col("dep_s")).join(lengths, "id").select(
+        departures = state.select(
+            "id",
             "email_address",
+            *carried,
+            F.col("departure_airport_code").alias("airport"),
+            F.col("dep_s").alias("t"),
+            F.floor(F.col("dep_s") / DAY_SECONDS).alias("day"),
+            F.lit(None).cast("long").alias("landed"),
+            F.col("length").alias("old"),
+        )
+        day = F.floor(F.col("arr_s") / DAY_SECONDS)
+        landings = state.where(F.col("arr_s") > F.col("dep_s")).select(
+            F.lit(None).cast(state.schema["id"].dataType).alias("id"),
+            "email_address",
+            *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried],
             F.col("arrival_airport_code").alias("airport"),
             F.col("arr_s").alias("t"),
-            F.explode(F.array(F.floor(F.col("arr_s") / DAY_SECONDS), F.floor(F.col("arr_s") / DAY_SECONDS) + 1)).alias("day"),
-            "length",
-        )
-        events = departures.select("id", "email_address", "airport", "t", "day", F.lit(None).cast("long").alias("length")).unionByName(
-            landings.select(F.lit(None).cast(departures.schema["id"].dataType).alias("id"), "email_address", "airport", "t", "day", "length")
+            F.explode(F.array(day, day + 1)).alias("day"),
+            F.col("length").alias("landed"),
+            F.lit(None).cast("long").alias("old"),
         )
-        best_before = events.withColumn("before", F.max("length").over(frame)).where(F.col("id").isNotNull())
-        updated = best_before.select("id", (F.coalesce(F.col("before"), F.lit(0)) + 1).cast("long").alias("length"))
+        events = departures.unionByName(landings)
+        best_before = events.withColumn("before", F.max("landed").over(frame)).where(F.col("id").isNotNull())
+        updated = best_before.select("id", "email_address", *carried, (F.coalesce(F.col("before"), F.lit(0)) + 1).cast("long").alias("length"), "old")
         rounds += 1
         if rounds % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:
             updated = updated.cache()
             updated.count()
-        changed = updated.join(lengths.withColumnRenamed("length", "old"), "id").where(F.col("length") != F.col("old")).limit(1).count()
-        if lengths.storageLevel.useMemory or lengths.storageLevel.useDisk:
-            lengths.unpersist()
-        lengths = updated
+        changed = updated.where(F.col("length") != F.col("old")).limit(1).count()
+        if state.storageLevel.useMemory or state.storageLevel.useDisk:
+            state.unpersist()
+        state = updated.drop("old")
         if changed == 0:
             break
-    departures.unpersist()
-    return lengths
+    return state.select("id", "length")
 
 
 def longest_chain_per_flyer(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS) -> DataFrame:
