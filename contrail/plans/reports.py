@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import json_payloads as J
+from contrail.functions.columns import computed_once
 from contrail.operators.chains import longest_chain_per_flyer
 from contrail.functions.times import minutes_between, parse_time
 from contrail.operators.transforms import future_arrivals, union_feeds
@@ -177,12 +178,12 @@ def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
     frames = []
     for table, fields in specs.items():
         env = read_topic_table(spark, table_path(base, table))
-        text = J.payload_text(F.col("value"))
-        doc = J.parse_payload(F.col("value"))
+        parsed = env.select("topic", "partition", "offset", computed_once(J.parse_payload(F.col("value"))).alias("doc"), J.payload_text(F.col("value")).alias("text"))
+        doc = F.col("doc")
         decoded = doc.isNotNull()
-        unknown = F.size(F.array_except(F.json_object_keys(text), F.array(*[F.lit(f) for f in fields]))) > 0
+        unknown = F.size(F.array_except(F.json_object_keys(F.col("text")), F.array(*[F.lit(f) for f in fields]))) > 0
         frames.append(
-            env.select(
+            parsed.select(
                 "topic",
                 "partition",
                 "offset",
@@ -190,7 +191,7 @@ def feed_quality_report(spark: SparkSession, base: str) -> DataFrame:
                 (decoded & J.string_field(doc, "email_address").isNull()).alias("null_email"),
                 (decoded & parse_time(J.string_field(doc, "departure_time")).isNull()).alias("bad_departure"),
                 (decoded & parse_time(J.string_field(doc, "arrival_time")).isNull()).alias("bad_arrival"),
-                (decoded & F.coalesce(unknown, F.lit(False))).alias("unknown_fields"),
+                (decoded & F.coalesce(F.when(decoded, unknown), F.lit(False))).alias("unknown_fields"),
             )
         )
     flags = ("undecodable", "null_email", "bad_departure", "bad_arrival", "unknown_fields")
