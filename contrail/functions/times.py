@@ -42,11 +42,16 @@ def minutes_between(departure: Column, arrival: Column, wrap_day: bool = False)
     taken modulo one day, as a seconds-of-day reading of the interval gives.
     """
     if wrap_day:
-        seconds = F.unix_micros(arrival.cast("timestamp")) - F.unix_micros(departure.cast("timestamp"))
-        return F.floor(F.pmod(F.floor(seconds / 1_000_000), F.lit(86400)) / 60).cast("long")
+        seconds = (arrival - departure).cast("interval second").cast("long")
+        return F.floor(F.pmod(seconds, F.lit(86400)) / 60).cast("long")
     return (arrival - departure).cast("interval minute").cast("long")
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, independent of the session time zone."""
+    return (ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("interval second").cast("long")
+
+
 def format_iso_millis(ts: Column) -> Column:
     """TIMESTAMP_NTZ -> ``yyyy-MM-ddTHH:mm:ss.SSS`` text; null stays null."""
     return F.date_format(ts, ISO_MILLIS_FORMAT)

@@ -21,15 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.times import epoch_seconds
 from contrail.session import ensure_checkpoint_dir
 
 DAY_SECONDS = 86400
 
 
-def _seconds(ts):
-    return F.unix_seconds(ts.cast("timestamp"))
-
-
 def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkpoint_every: int = 4) -> DataFrame:
     """Per flight id, the length of the longest chain ending with that flight.
 
@@ -48,8 +45,8 @@ def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkp
         "email_address",
         "departure_airport_code",
         "arrival_airport_code",
-        _seconds(F.col("dep")).alias("dep_s"),
-        _seconds(F.col("arr")).alias("arr_s"),
+        epoch_seconds(F.col("dep")).alias("dep_s"),
+        epoch_seconds(F.col("arr")).alias("arr_s"),
         F.lit(1).cast("long").alias("length"),
     ).checkpoint()
     carried = ["departure_airport_code", "arrival_airport_code", "dep_s", "arr_s"]
