@@ -106,3 +106,23 @@ def test_format_time_passes_text_through(spark):
     df = spark.createDataFrame([("2025-01-01 10:00:00", datetime(2025, 1, 1, 10, 0))], "s string, t timestamp_ntz")
     row = df.select(format_time(df, "s").alias("s"), format_time(df, "t").alias("t"), format_time(df, "t", iso_millis=True).alias("i")).first()
     assert tuple(row) == ("2025-01-01 10:00:00", "2025-01-01 10:00:00", "2025-01-01T10:00:00.000")
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from contrail.functions.times import epoch_seconds
+    from contrail.operators.stats import window_stats
+
+    df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")], "d string, a string")
+    stats_in = spark.createDataFrame([("a", datetime(2026, 3, 8, 4, 0), 1, 1)], "email_address string, event_time timestamp, total_flight_duration long, number_of_flights long")
+    results = []
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            dep, arr = parse_time(F.col("d")), parse_time(F.col("a"))
+            row = df.select(minutes_between(dep, arr), epoch_seconds(dep)).first()
+            day = window_stats(stats_in, "1 day").select(F.unix_seconds("window_start")).first()[0]
+            results.append((tuple(row), day))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == ((120, 1772933400), 1772928000)
