@@ -7,6 +7,8 @@ onto current ones (``confirmation_code``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT_FIELDS
 from contrail.session import new_run_dir
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
 
+LOG = logging.getLogger(__name__)
+
 # The registered booking schema that readers use, and the flyer-stats schema.
 BOOKING_READER_SCHEMA_ID = 1002
 FLYER_STATS_SCHEMA_ID = 1004
@@ -142,7 +146,8 @@ def json_to_avro(spark: SparkSession, base: str) -> DataFrame:
     bookings = one_per_position(decode_bookings(read_topic_table(spark, table_path(base, "skyone_topic")))).select(*BOOKING_FIELDS)
     required = [f["name"] for f in schema["fields"] if not isinstance(f["type"], list)]
     path = new_run_dir(spark, "skyone_avro_files")
-    write_avro(bookings, path, schema, required)
+    set_aside = write_avro(bookings, path, schema, required)
+    LOG.info("json_to_avro: wrote %s, set aside %d records with a null required field", path, set_aside)
     return spark.read.format(AVRO_FILE_FORMAT).load(path).select(*BOOKING_FIELDS)
 
 
