@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from contrail.functions import avro_payloads as A
 from contrail.functions import json_payloads as J
 from contrail.operators.transforms import require_complete, union_feeds
+from contrail.plans import sql_fragments as S
 from contrail.plans import table_path
 from contrail.plans.flyer_stats import flyer_stats
 from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT_FIELDS
@@ -157,3 +158,10 @@ def read_avro(spark: SparkSession, path: str, reader_schema: dict | None = None)
     if reader_schema is not None:
         reader = reader.option("avroSchema", A.schema_json_text(reader_schema))
     return reader.load(path)
+
+
+JSON_TO_AVRO_SQL = f"""
+SELECT {", ".join(BOOKING_FIELDS)}
+FROM {S.decoded_bookings("skyone_topic")} d
+WHERE {" AND ".join(f"{f} IS NOT NULL" for f in BOOKING_FIELDS if f != "booking_agency_email")}
+"""

@@ -152,3 +152,11 @@ SELECT email_address, departure_time, departure_airport_code, arrival_time, arri
        flight_number, confirmation_code, airline
 FROM ({CONSOLIDATE_FLIGHTS_SQL}) c
 """
+
+
+DESCRIBE_AIRLINE_TABLE_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS ordinal, column_name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+            ELSE lower(column_type) END AS data_type
+FROM (DESCRIBE sunset_airline) d
+"""

@@ -299,6 +299,12 @@ WHERE {S.valid_time('departure_time')} IS NOT NULL AND {S.valid_time('arrival_ti
   AND flight_duration <> {S.minutes(S.valid_time('departure_time'), S.valid_time('arrival_time'))}
 """
 
+HEAVY_HITTER_FLYERS_SQL = f"""
+SELECT email_address, CAST(records AS DOUBLE) AS est_records
+FROM (SELECT email_address, count(*) AS records FROM {_BOTH} b WHERE email_address IS NOT NULL GROUP BY 1) c
+WHERE records >= 0.01 * (SELECT count(*) FROM {_BOTH} b WHERE email_address IS NOT NULL)
+"""
+
 _LATE_RECORDS = " UNION ALL ".join(f"""SELECT topic, partition, "offset", "timestamp" FROM {S.RECORDS.format(t=t)}""" for t in ("skyone_topic", "sunset_topic", "flight_topic", "skyone_avro_topic"))
 
 LATE_RECORDS_SQL = f"""
