@@ -18,13 +18,14 @@ from contrail.schemas import BOOKING, FLIGHT_FIELDS
 FLIGHT_COLUMNS = [f for f in FLIGHT_FIELDS if f != "airline"]
 
 
-def future_arrivals(df: DataFrame, as_of: str | Column | None = None, rejects: Observation | None = None) -> DataFrame:
+def future_arrivals(df: DataFrame, as_of: str | Column | None = None, rejects: Observation | str | None = None) -> DataFrame:
     """Keep rows whose arrival time is valid and strictly later than ``as_of``.
 
     ``as_of`` is UTC wall-clock text, a column, or None for the current time
     (fixed per query, or per micro-batch on a stream). Null or malformed
-    arrival times are dropped; pass an ``Observation`` to count them, with
-    the past arrivals, as the job runs.
+    arrival times are dropped; pass an ``Observation`` (batch) or a metric
+    name (stream, reported in each progress as ``observedMetrics``) to count
+    them, with the past arrivals, as the job runs.
     """
     arrival = parse_time(F.col("arrival_time"))
     if rejects is not None:

@@ -27,17 +27,20 @@ BOOKING_TOPICS = ("skyone_topic", "sunset_topic")
 FLIGHT_OUTPUT = ["partition", "offset", "event_time", *FLIGHT_FIELDS]
 
 
-def consolidate(feeds: dict[str, DataFrame], as_of: str | Column | None = None) -> DataFrame:
+def consolidate(feeds: dict[str, DataFrame], as_of: str | Column | None = None, count_rejects: bool = False) -> DataFrame:
     """Future flights of several airlines' booking feeds as one Flight frame.
 
     ``feeds`` maps an airline name to its topic frame (batch or streaming).
     Passing the same frame under two names reproduces a doubled feed, which is
-    occasionally useful to replay one airline under another tag.
+    occasionally useful to replay one airline under another tag. With
+    ``count_rejects`` each feed reports its unreadable and past arrivals as an
+    observed metric named ``rejected_arrivals_<airline>``.
     """
     tagged = []
     for airline, topic_df in feeds.items():
         bookings = decode_bookings(topic_df, fields=tuple(f for f in FLIGHT_FIELDS if f != "airline"))
-        tagged.append(to_flights(future_arrivals(bookings, as_of), airline, keep=("topic", "partition", "offset", "event_time")))
+        rejects = f"rejected_arrivals_{airline.lower()}" if count_rejects else None
+        tagged.append(to_flights(future_arrivals(bookings, as_of, rejects), airline, keep=("topic", "partition", "offset", "event_time")))
     return union_feeds(tagged)
 
 
