@@ -105,8 +105,9 @@ def flight_minutes(df: DataFrame, on_error: str = "zero", wrap_day: bool = False
             F.lit(", arrival_time="),
             F.coalesce(F.col("arrival_time"), F.lit("null")),
         )
-        checked = F.when(bad, F.raise_error(message).cast("long")).otherwise(minutes)
-        return df.select(*carried, "email_address", checked.alias("total_flight_duration"), F.lit(1).cast("long").alias("number_of_flights"))
+        # The check is a filter, so no projection or count can prune it away.
+        checked = df.where(F.when(bad, F.raise_error(message)).isNull())
+        return checked.select(*carried, "email_address", minutes.alias("total_flight_duration"), F.lit(1).cast("long").alias("number_of_flights"))
     if on_error != "zero":
         raise ValueError("on_error must be 'zero' or 'fail'")
     usable = dep.isNotNull() & arr.isNotNull()

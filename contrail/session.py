@@ -34,7 +34,7 @@ def scratch_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        context = _context(spark)
+        context = spark_context(spark)
         if context is not None:
             root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -42,7 +42,7 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _context(spark: SparkSession):
+def spark_context(spark: SparkSession):
     """The SparkContext of a classic session; None for a remote (Connect) session."""
     try:
         return spark.sparkContext
@@ -71,7 +71,7 @@ def ensure_rocksdb_state(spark: SparkSession) -> None:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The context's reliable checkpoint folder, set under the scratch root only if unset."""
-    context = _context(spark)
+    context = spark_context(spark)
     if context is None:
         return scratch_root(spark)
     current = context.getCheckpointDir()

@@ -115,3 +115,13 @@ def test_conform_orders_and_types_booking_fields(spark):
     assert out.columns == ["extra", *BOOKING_FIELDS]
     row = out.first()
     assert row["ticket_price"] == Decimal("750.00") and row["flight_duration"] == 90 and row["aircraft"] is None
+
+
+def test_strict_minutes_fail_even_when_only_counted(spark):
+    df = spark.createDataFrame([("a", "junk", "2025-01-01 11:30:00")], "email_address string, departure_time string, arrival_time string")
+    try:
+        flight_minutes(df, on_error="fail").count()
+    except Exception as e:
+        assert "junk" in str(e)
+    else:
+        raise AssertionError("a count skipped the strict time check")
