@@ -63,7 +63,9 @@ def near_links(prints: DataFrame) -> DataFrame:
     masks = np.array(signed(STEPS + PAIRS))
     even = F.bit_count("fingerprint") % 2 == 0
     flips = F.when(even, F.lit(masks.tolist())).otherwise(F.lit(masks[: len(STEPS)].tolist()))
-    variants = prints.select(F.posexplode(F.transform(flips, lambda mask: F.col("fingerprint").bitwiseXOR(mask))).alias("step", "variant"))
+    # Each fingerprint becomes hundreds of rows, so the few bytes of fingerprints are first dealt to as many tasks as the rows need.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks).select(F.posexplode(F.transform(flips, lambda mask: F.col("fingerprint").bitwiseXOR(mask))).alias("step", "variant"))
 
     def collide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, hub, near = None, 0, False
