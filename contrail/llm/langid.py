@@ -137,7 +137,8 @@ def fit(labelled: DataFrame) -> tuple[list[str], dict]:
         net = learn(seen["text"].tolist(), np.searchsorted(languages, seen["lang"]), len(languages)) if languages else {}
         yield pd.DataFrame({"model": [pickle.dumps((languages, net))]})
 
-    return pickle.loads(labelled.select("text", "lang").repartition(1).mapInPandas(train, "model binary").first()["model"])
+    trained = labelled.select("text", "lang").repartition(1).mapInPandas(train, "model binary").first()
+    return pickle.loads(trained["model"]) if trained else ([], {})
 
 
 def training_rows(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

@@ -19,7 +19,7 @@ MOST_EPOCHS = 3
 #: Weights that sources get in turn, in order of their names.
 WEIGHTS = (5, 2, 1)
 #: Sources are cut at this many leading bits of the hash first, and within one such step document by document.
-STEP_BITS = 16
+STEP_BITS = 12
 
 
 def words(text: str) -> Column:

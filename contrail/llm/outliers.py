@@ -86,7 +86,8 @@ def scaled() -> list[Column]:
     ]
 
 
-SIZE = len(scaled())
+#: How many statistics ``scaled`` has.
+SIZE = 7
 AXES = [f"x{i}" for i in range(SIZE)]
 
 

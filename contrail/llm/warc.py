@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 SCHEMA = (
     "warc_type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
@@ -116,7 +117,7 @@ def encode(records: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.assign(warc=[warc_bytes(row) for row in batch.to_dict("records")])
 
-    return records.mapInPandas(apply, records.schema.add("warc", "binary"))
+    return records.mapInPandas(apply, StructType([*records.schema, StructField("warc", BinaryType())]))
 
 
 def warc_bytes(record: dict) -> bytes:
