@@ -26,10 +26,9 @@ SCHEMA = (
 )
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head|title)\b.*?</\1\s*>", re.S | re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|blockquote|pre)\b[^<>]*>", re.I)
 TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
-BLANKS, LINES = re.compile(r"[^\S\n]+"), re.compile(r"\s*\n\s*")
 TITLE, LANGUAGE, LINK = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I), re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I), re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)')", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
@@ -62,7 +61,8 @@ def decoded(body: bytes, headers: dict[str, str]) -> str:
 def plain_text(page: str) -> str:
     """What a reader of an HTML page sees, a line for each block."""
     text = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
-    return LINES.sub("\n", BLANKS.sub(" ", text)).strip()
+    lines = (" ".join(line.split()) for line in text.split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def derived(record_id: str | None, uri: str | None, date: str | None, warc_headers: dict | None, block: bytes | None) -> list[tuple]:
