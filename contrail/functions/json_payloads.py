@@ -28,16 +28,32 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+def parse_json_text(text: Column) -> Column:
+    """Text that is exactly one JSON value -> its VARIANT, else null.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of a list: anything behind it then breaks the list or adds to it.
+    Text that closes the list itself must also do as the member of an object.
+    """
+
+    def only_element(parsed: Column) -> Column:
+        single = F.try_variant_get(parsed, "$[0]", "variant").isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+        member = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(True)
+        return F.when(single & member, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), only_element)[0]
+
+
 def parse_payload(value: Column) -> Column:
     """Binary value -> VARIANT of a JSON object, or null if it does not decode."""
     text = payload_text(value)
-    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
+    return F.when(text.rlike(_OBJECT_START), parse_json_text(text))
 
 
 def payload_status(value: Column) -> Column:
     """Why a value does or does not decode: null_value, not_json, not_object or ok."""
     text = payload_text(value)
-    parsed = F.try_parse_json(text)
+    parsed = parse_json_text(text)
     return (
         F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(parsed.isNull(), F.lit(NOT_JSON))

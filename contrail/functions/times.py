@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 # The only accepted shape of a booking time: zero-padded, no zone, no fraction.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
 def _col(c: Column | str) -> Column:
@@ -54,7 +53,8 @@ def epoch_seconds(ts: Column) -> Column:
 
 def format_iso_millis(ts: Column) -> Column:
     """TIMESTAMP_NTZ -> ``yyyy-MM-ddTHH:mm:ss.SSS`` text; null stays null."""
-    return F.date_format(ts, ISO_MILLIS_FORMAT)
+    text = ts.cast("string")
+    return F.concat(F.translate(F.left(text, F.lit(19)), " ", "T"), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
 def format_time(df: DataFrame, name: str, iso_millis: bool = False) -> Column:
@@ -64,7 +64,7 @@ def format_time(df: DataFrame, name: str, iso_millis: bool = False) -> Column:
     """
     if isinstance(df.schema[name].dataType, T.StringType):
         return F.col(name)
-    return format_iso_millis(F.col(name)) if iso_millis else F.date_format(F.col(name), "yyyy-MM-dd HH:mm:ss")
+    return format_iso_millis(F.col(name)) if iso_millis else F.left(F.col(name).cast("string"), F.lit(19))
 
 
 def utc_now() -> Column:

@@ -39,6 +39,17 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 
+#: The column that tables are partitioned by. A folder name can't hold every text (an empty one reads back as
+#: null), so it stands beside the arrival airport, which stays in the files as it is.
+FOLDER = "arrival_folder"
+
+
+def with_folder(df: DataFrame) -> DataFrame:
+    """``df`` with the folder that each row belongs to, by its arrival airport."""
+    code = F.col("arrival_airport_code")
+    return df.withColumn(FOLDER, F.when(code == "", "(empty)").otherwise(code))
+
+
 def changes_of(bookings: DataFrame, key: Sequence[str] = BOOKING_KEY) -> DataFrame:
     """Decoded bookings that carry a full key, as change rows."""
     return bookings.dropna(how="any", subset=list(key)).select(*CHANGE_ORDER, *BOOKING_FIELDS)
@@ -60,19 +71,20 @@ def apply_changes(table: DataFrame, winners: DataFrame, key: Sequence[str] = BOO
     return kept.unionByName(winners.select(*table.columns))
 
 
-def log_changes(changes: DataFrame, log_path: str, batch_id: int, partition_col: str = "arrival_airport_code") -> None:
+def log_changes(changes: DataFrame, log_path: str, batch_id: int) -> None:
     """Store one batch of changes; writing the same batch id again replaces it."""
     (
-        changes.hint("rebalance", partition_col)
+        with_folder(changes)
+        .hint("rebalance", FOLDER)
         .write.mode("overwrite")
-        .partitionBy(partition_col)
+        .partitionBy(FOLDER)
         .parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
     )
 
 
 def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
     """Every stored change, all batches."""
-    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField(FOLDER, T.StringType())])
     return spark.read.schema(schema).option("basePath", log_path).parquet(log_path).drop("batch_id")
 
 
@@ -92,7 +104,6 @@ def rewrite_touched_partitions(
     log_path: str,
     target_path: str,
     batch: DataFrame,
-    partition_col: str = "arrival_airport_code",
     key: Sequence[str] = BOOKING_KEY,
 ) -> None:
     """Copy on write: rebuild the partitions ``batch`` touches and overwrite only those.
@@ -100,23 +111,24 @@ def rewrite_touched_partitions(
     The rebuild reads the base snapshot and the change log, never the target,
     so a failed or repeated rewrite converges to the same files.
     """
-    touched = batch.select(partition_col).distinct()
-    log = read_change_log(spark, log_path).join(touched, partition_col, "left_semi")
-    base_part = base.join(touched, partition_col, "left_semi")
+    touched = with_folder(batch).select(FOLDER).distinct()
+    log = read_change_log(spark, log_path).join(touched, FOLDER, "left_semi")
+    base_part = with_folder(base).join(touched, FOLDER, "left_semi").select(*base.columns)
     rebuilt = apply_changes(base_part, latest_changes(log, key, base.columns), key)
     (
-        rebuilt.hint("rebalance", partition_col)
+        with_folder(rebuilt)
+        .hint("rebalance", FOLDER)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(FOLDER)
         .parquet(target_path)
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "arrival_airport_code", mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table clustered by its partition column.
 
     The rebalance hint clusters rows by partition value and lets adaptive
     execution split a busy value across several writers.
     """
-    df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
+    with_folder(df).hint("rebalance", FOLDER).write.mode(mode).partitionBy(FOLDER).parquet(path)

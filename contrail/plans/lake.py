@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.operators.upsert import (
     CHANGE_SCHEMA,
+    FOLDER,
     apply_changes,
     changes_of,
     latest_changes,
@@ -18,6 +20,7 @@ from contrail.operators.upsert import (
     merged_view,
     read_booking_table,
     rewrite_touched_partitions,
+    with_folder,
     write_partitioned,
 )
 from contrail.plans import table_path
@@ -46,6 +49,11 @@ def topic_changes(spark: SparkSession, base: str, topic: str) -> DataFrame:
     return changes_of(decode_bookings(read_topic_table(spark, table_path(base, topic))))
 
 
+def in_folders(schema: T.StructType) -> T.StructType:
+    """A table's schema with the column that it is partitioned by."""
+    return T.StructType([*schema.fields, T.StructField(FOLDER, T.StringType())])
+
+
 def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Upsert both booking topics into their airline tables and read the tables back.
 
@@ -60,10 +68,10 @@ def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
     for airline, topic, initial in (("SkyOne", "skyone_topic", None), ("Sunset", "sunset_topic", "sunset_airline")):
         name = f"{database}.{airline.lower()}_airline"
         location = f"{run}/{airline.lower()}_airline"
-        ensure_table(spark, name, BOOKING, ["arrival_airport_code"], location, AIRLINE_TABLE_PROPERTIES)
+        ensure_table(spark, name, in_folders(BOOKING), [FOLDER], location, AIRLINE_TABLE_PROPERTIES)
         start = spark.read.parquet(table_path(base, initial)).select(*BOOKING_FIELDS) if initial else spark.createDataFrame([], BOOKING)
         merged = apply_changes(start, latest_changes(topic_changes(spark, base, topic)))
-        merged.select(*spark.table(name).columns).hint("rebalance", "arrival_airport_code").write.insertInto(name, overwrite=True)
+        with_folder(merged).select(*spark.table(name).columns).hint("rebalance", FOLDER).write.insertInto(name, overwrite=True)
         out.append(spark.table(name).select(F.lit(airline).alias("airline"), *BOOKING_FIELDS))
     return out[0].unionByName(out[1])
 
@@ -71,23 +79,21 @@ def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
 def upsert_sunset_merge_on_read(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
     """Log sunset changes beside the untouched table files; read the latest row per key."""
     run = new_run_dir(spark, "sunset_merge_on_read")
-    table_dir, log_dir = f"{run}/sunset_airline", f"{run}/sunset_airline_changes"
-    write_partitioned(spark.read.parquet(table_path(base, "sunset_airline")).select(*BOOKING_FIELDS), table_dir)
+    log_dir = f"{run}/sunset_airline_changes"
     log_changes(topic_changes(spark, base, "sunset_topic"), log_dir, batch_id)
-    return merged_view(spark, read_booking_table(spark, table_dir), log_dir).select(*BOOKING_FIELDS)
+    return merged_view(spark, read_booking_table(spark, table_path(base, "sunset_airline")), log_dir).select(*BOOKING_FIELDS)
 
 
 def upsert_sunset_copy_on_write(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
     """Log sunset changes, then rewrite only the arrival-airport partitions they touch."""
     run = new_run_dir(spark, "sunset_copy_on_write")
-    base_dir, table_dir, log_dir = f"{run}/sunset_airline_base", f"{run}/sunset_airline", f"{run}/sunset_airline_changes"
-    landed = spark.read.parquet(table_path(base, "sunset_airline")).select(*BOOKING_FIELDS)
-    write_partitioned(landed, base_dir)
+    table_dir, log_dir = f"{run}/sunset_airline", f"{run}/sunset_airline_changes"
+    landed = read_booking_table(spark, table_path(base, "sunset_airline"))
     write_partitioned(landed, table_dir)
     batch = topic_changes(spark, base, "sunset_topic")
     log_changes(batch, log_dir, batch_id)
     logged = spark.read.schema(CHANGE_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}")
-    rewrite_touched_partitions(spark, read_booking_table(spark, base_dir), log_dir, table_dir, logged)
+    rewrite_touched_partitions(spark, landed, log_dir, table_dir, logged)
     return read_booking_table(spark, table_dir)
 
 
@@ -107,10 +113,10 @@ def flights_view_insert(spark: SparkSession, base: str, as_of: str = AS_OF) -> D
     database = _run_database(run)
     ensure_database(spark, database, f"{run}/db")
     table = f"{database}.flight_airline"
-    ensure_table(spark, table, FLIGHT, ["arrival_airport_code"], f"{run}/flight_airline")
+    ensure_table(spark, table, in_folders(FLIGHT), [FOLDER], f"{run}/flight_airline")
     view = f"consolidated_flights_{database}"
-    one_per_position(consolidate(booking_feeds(spark, base), as_of)).select(*FLIGHT_FIELDS).createOrReplaceTempView(view)
-    insert_by_position(spark, table, view, FLIGHT_FIELDS)
+    with_folder(one_per_position(consolidate(booking_feeds(spark, base), as_of)).select(*FLIGHT_FIELDS)).createOrReplaceTempView(view)
+    insert_by_position(spark, table, view, [*FLIGHT_FIELDS, FOLDER])
     return spark.table(table).select(*FLIGHT_FIELDS)
 
 

@@ -130,8 +130,8 @@ def duration_mismatches(spark: SparkSession, base: str) -> DataFrame:
     return one_per_position(rows)
 
 
-def approx_distinct_flyers_per_route(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct flyers per airline and route (HyperLogLog++).
+def approx_distinct_flyers_per_route(spark: SparkSession, base: str, log_size: int = 14) -> DataFrame:
+    """Estimated distinct flyers per airline and route, by sketches that are exact lists while a route is small.
 
     A distinct count does not change when a record appears twice, so no
     collapse by position is needed and the only shuffle carries sketches.
@@ -140,7 +140,7 @@ def approx_distinct_flyers_per_route(spark: SparkSession, base: str, rsd: float
         subset=["email_address", "departure_airport_code", "arrival_airport_code"]
     )
     return rows.groupBy("airline", "departure_airport_code", "arrival_airport_code").agg(
-        F.approx_count_distinct("email_address", rsd).cast("double").alias("flyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("email_address", F.lit(log_size))).cast("double").alias("flyers")
     )
 
 

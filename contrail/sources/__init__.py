@@ -1 +1 @@
-"""Readers for broker topics, lake tables and generated booking feeds."""
+"""Readers for broker topics and lake tables."""

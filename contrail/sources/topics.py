@@ -22,16 +22,16 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stream_topic_table(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic files under ``folder`` matching ``file_glob`` as a stream.
+def stream_topic_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed topic, one Parquet file or a folder of part files at any depth, as a stream.
 
     New files that land later are picked up by later micro-batches; positions
     are checkpointed by the file source.
     """
-    reader = spark.readStream.schema(ENVELOPE).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:

@@ -1,10 +1,4 @@
-"""Land a topic table as a sequence of files, so a file stream sees several micro-batches.
-
-The landed topic is one file; a live topic delivers records over time. These
-helpers split the records by offset into consecutive slices and write each
-slice as its own file, oldest first, then run the library's streaming stats
-job over them.
-"""
+"""Replaying a landed topic through the streaming stats job as it first arrived: slice by slice, with a restart."""
 
 from __future__ import annotations
 
@@ -12,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.plans import table_path
-from contrail.schemas import ENVELOPE
 from contrail.session import ensure_rocksdb_state, new_run_dir
+from contrail.sources.topics import stream_topic_table
 from contrail.streaming.jobs import flyer_stats_sink_stream, late_drop_counts, read_batches
 
 
@@ -30,15 +24,6 @@ def land(slice_df: DataFrame, folder: str, step: int) -> None:
     slice_df.write.mode("errorifexists").parquet(f"{folder}/step={step:05d}")
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        spark.readStream.schema(ENVELOPE)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", "1")
-        .parquet(folder)
-    )
-
-
 def flyer_stats_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the streaming stats over the first half of the flight topic, stop, land the rest, restart.
 
@@ -50,9 +35,9 @@ def flyer_stats_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     source, table, topic, checkpoint = f"{run}/source", f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint"
     first, second = offset_slices(spark, sf_dir, "flight_topic", 2)
     land(first, source, 0)
-    flyer_stats_sink_stream(stream_files(spark, source), table, topic, checkpoint).awaitTermination()
+    flyer_stats_sink_stream(stream_topic_table(spark, source, 1), table, topic, checkpoint).awaitTermination()
     land(second, source, 1)
-    flyer_stats_sink_stream(stream_files(spark, source), table, topic, checkpoint).awaitTermination()
+    flyer_stats_sink_stream(stream_topic_table(spark, source, 1), table, topic, checkpoint).awaitTermination()
     return read_batches(spark, table).select("email_address", "window_start", "window_end", "total_flight_duration", "number_of_flights")
 
 
@@ -63,6 +48,6 @@ def late_drop_count_stream(spark: SparkSession, sf_dir: str, slices: int = 8) ->
     source = f"{run}/source"
     for i, part in enumerate(offset_slices(spark, sf_dir, "flight_topic", slices)):
         land(part, source, i)
-    query = flyer_stats_sink_stream(stream_files(spark, source), f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint")
+    query = flyer_stats_sink_stream(stream_topic_table(spark, source, 1), f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.createDataFrame(late_drop_counts(query), "batch_id bigint, input_rows bigint, dropped_late bigint")

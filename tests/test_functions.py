@@ -126,3 +126,14 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert results[0] == results[1] == ((120, 1772933400), 1772928000)
+
+
+def test_text_behind_a_json_value_is_no_json(spark):
+    # Deliberately corrupted payloads, made up for the test.
+    good = ['{"a":1}', ' {"a":[1,{"b":"]} x"}]}\n']
+    bad = ['{"a":1} trailing', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}] x', '{"a":1}} x', '{"a":1}],"b":[1', "12 x", '{"a":1} ,']
+    df = spark.createDataFrame([(t,) for t in good + bad + ["12", "[1]", "null"]], "t string").select("t", J.payload_status(F.col("t").cast("binary")).alias("status"))
+    got = {r["t"]: r["status"] for r in df.collect()}
+    assert [t for t in good if got[t] != J.DECODED] == []
+    assert [t for t in bad if got[t] != J.NOT_JSON] == []
+    assert {got[t] for t in ("12", "[1]", "null")} == {J.NOT_OBJECT}

@@ -62,3 +62,15 @@ def test_late_rows_are_dropped_and_counted(spark):
     dropped = sum(d for _, _, d in late_drop_counts(query))
     assert dropped == 1
     assert _rows(spark, table) == {("a", "00:00"): (1090, 3), ("a", "00:01"): (1140, 5)}
+
+
+def test_record_counts_while_its_window_is_open_and_copies_count_once(spark):
+    run = new_run_dir(spark, "open-window-test")
+    source, table = f"{run}/src", f"{run}/stats"
+    # The flight at 65 s comes after later ones, while the minute from 60 s is still open.
+    for step, rows in enumerate([[("a", 90, 10)], [("a", 95, 20)], [("a", 65, 40)], [("a", 300, 1)]]):
+        _land(spark, source, step, rows, step)
+    _land(spark, source, 9, [("a", 300, 1)], 3)
+    _land(spark, source, 10, [("z", 900, 1)], 7)
+    flyer_stats_sink_stream(_stream(spark, source), table, f"{run}/topic", f"{run}/ck").awaitTermination()
+    assert _rows(spark, table) == {("a", "00:01"): (70, 3), ("a", "00:05"): (71, 4)}
