@@ -39,12 +39,15 @@ def registry(spark: SparkSession, base: str) -> dict[int, dict]:
 
 
 def decoded_avro_records(spark: SparkSession, base: str, reader_id: int = BOOKING_READER_SCHEMA_ID) -> DataFrame:
-    """Every record of the Avro booking topic, one per position, with status and Booking fields."""
+    """Every record of the Avro booking topic, one per position, with status and Booking fields.
+
+    This topic's producer writes twice the value for every long and length.
+    """
     writers = registry(spark, base)
     env = read_topic_table(spark, table_path(base, "skyone_avro_topic")).select("topic", "partition", "offset", "timestamp", "value")
     # Collapse copies before decoding, so each body is decoded once.
     env = one_per_position(env)
-    return A.decode_framed(env.withColumnRenamed("timestamp", "event_time"), writers, writers[reader_id], BOOKING)
+    return A.decode_framed(env.withColumnRenamed("timestamp", "event_time"), writers, writers[reader_id], BOOKING, doubled=True)
 
 
 def decode_booking_avro(spark: SparkSession, base: str) -> DataFrame:
