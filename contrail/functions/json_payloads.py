@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import given
 from contrail.schemas import PRICE_TYPE
 
 # Decode outcomes, in order of precedence.
@@ -21,6 +22,7 @@ DECODED = "ok"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _OBJECT_START = r"^[ \t\r\n]*\{"
+_FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*$"
 
 
 def payload_text(value: Column) -> Column:
@@ -41,7 +43,9 @@ def parse_json_text(text: Column) -> Column:
         member = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()).otherwise(True)
         return F.when(single & member, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), only_element)[0]
+    # An object without inner braces ends with its text, so the parser can't stop early.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(text.rlike(_FLAT_OBJECT), F.try_parse_json(text)).otherwise(given(listed, only_element))
 
 
 def parse_payload(value: Column) -> Column:

@@ -2,97 +2,90 @@
 
 Flight B connects after flight A of the same flyer when B leaves from the
 airport where A lands, at or after A lands and at most a window (24 hours)
-later. Chain lengths follow ``L(B) = 1 + max L(A)`` over the flights B
-connects after, and flights strictly rise in departure time along a chain,
-so the lengths settle after as many rounds as the longest chain. A flight
-that lands no later than it departs could close a loop of connections, so it
-may end a chain but is never followed by another flight.
-
-Each round is a range-window maximum, never a pairing of flights: landings
-and departures of one flyer at one airport are sorted by time, and every
-departure takes the greatest length among landings in the preceding window.
-Events are also keyed by the day of their time, with each landing copied into
-the next day as well, so a window partition holds one flyer's events at one
-airport over at most two days, however many flights the flyer has.
+later. The longest chain that ends with B is one more than the longest that
+ends with such an A, so one pass over a flyer's flights by departure finds all.
+
+Spark sorts the flights; the pass reads them as they come and remembers, for
+each airport, only landings that can still be followed. However many flights a
+flyer has, a task holds about a day of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections import defaultdict, deque
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.times import epoch_seconds
-from contrail.session import ensure_checkpoint_dir
 
 DAY_SECONDS = 86400
 
 
-def chain_lengths(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS, checkpoint_every: int = 4) -> DataFrame:
-    """Per flight id, the length of the longest chain ending with that flight.
+class Landings:
+    """Chains that ended at one airport, to be continued by departures in order of time."""
 
-    ``flights`` has ``id``, ``email_address``, ``departure_airport_code``,
-    ``arrival_airport_code``, ``dep`` and ``arr`` (timestamps). Each round is
-    one shuffle: the flights, carrying their current lengths, are turned into
-    departure and landing events and one window pass gives every flight its
-    new length. A count on the materialized round tests for change; every
-    ``checkpoint_every`` rounds the state is checkpointed to cut its lineage.
-    """
-    if max_gap_seconds > DAY_SECONDS:
-        raise ValueError("connection windows longer than a day need more day copies")
-    ensure_checkpoint_dir(flights.sparkSession)
-    state = flights.select(
-        "id",
-        "email_address",
-        "departure_airport_code",
-        "arrival_airport_code",
-        epoch_seconds(F.col("dep")).alias("dep_s"),
-        epoch_seconds(F.col("arr")).alias("arr_s"),
-        F.lit(1).cast("long").alias("length"),
-    ).checkpoint()
-    carried = ["departure_airport_code", "arrival_airport_code", "dep_s", "arr_s"]
-    frame = Window.partitionBy("email_address", "airport", "day").orderBy("t").rangeBetween(-max_gap_seconds, Window.currentRow)
-    rounds = 0
-    while True:
-        departures = state.select(
-            "id",
-            "email_address",
-            *carried,
-            F.col("departure_airport_code").alias("airport"),
-            F.col("dep_s").alias("t"),
-            F.floor(F.col("dep_s") / DAY_SECONDS).alias("day"),
-            F.lit(None).cast("long").alias("landed"),
-            F.col("length").alias("old"),
-        )
-        day = F.floor(F.col("arr_s") / DAY_SECONDS)
-        landings = state.where(F.col("arr_s") > F.col("dep_s")).select(
-            F.lit(None).cast(state.schema["id"].dataType).alias("id"),
-            "email_address",
-            *[F.lit(None).cast(state.schema[c].dataType).alias(c) for c in carried],
-            F.col("arrival_airport_code").alias("airport"),
-            F.col("arr_s").alias("t"),
-            F.explode(F.array(day, day + 1)).alias("day"),
-            F.col("length").alias("landed"),
-            F.lit(None).cast("long").alias("old"),
-        )
-        events = departures.unionByName(landings)
-        best_before = events.withColumn("before", F.max("landed").over(frame)).where(F.col("id").isNotNull())
-        updated = best_before.select("id", "email_address", *carried, (F.coalesce(F.col("before"), F.lit(0)) + 1).cast("long").alias("length"), "old")
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
+    def __init__(self, window: int) -> None:
+        self.window = window
+        self.ahead: list[tuple[int, int]] = []
+        self.open: deque[tuple[int, int]] = deque()
+        self.early: list[tuple[int, int]] = []
+
+    def add(self, landed: int, length: int, departed: int) -> None:
+        # A flight with mixed-up times lands before it departs. It is kept apart, as the others are in order of time.
+        if landed < departed:
+            self.early.append((landed, length))
         else:
-            updated = updated.cache()
-            updated.count()
-        changed = updated.where(F.col("length") != F.col("old")).limit(1).count()
-        if state.storageLevel.useMemory or state.storageLevel.useDisk:
-            state.unpersist()
-        state = updated.drop("old")
-        if changed == 0:
-            break
-    return state.select("id", "length")
+            heappush(self.ahead, (landed, length))
+
+    def longest(self, departs: int) -> int:
+        """The longest chain that a departure at this time can continue."""
+        while self.ahead and self.ahead[0][0] <= departs:
+            landed, length = heappop(self.ahead)
+            # A shorter chain that landed earlier can't be the longest again.
+            while self.open and self.open[-1][1] <= length:
+                self.open.pop()
+            self.open.append((landed, length))
+        while self.open and self.open[0][0] < departs - self.window:
+            self.open.popleft()
+        self.early = [x for x in self.early if x[0] >= departs - self.window]
+        return max([self.open[0][1] if self.open else 0, *(length for _, length in self.early)])
 
 
 def longest_chain_per_flyer(flights: DataFrame, max_gap_seconds: int = DAY_SECONDS) -> DataFrame:
-    """One row per flyer: the most flights in one chain (1 when none connect)."""
-    lengths = chain_lengths(flights, max_gap_seconds)
-    return flights.select("id", "email_address").join(lengths, "id").groupBy("email_address").agg(F.max("length").cast("long").alias("longest_chain"))
+    """One row per flyer: the most flights in one chain (1 when none connect).
+
+    ``flights`` has ``email_address``, both airport codes, ``dep`` and ``arr``. A flight that lands before it departs
+    is followed only by flights that depart no earlier than itself, which keeps such flights from closing a loop.
+    """
+
+    def pass_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        flyer, best, landings = None, 0, defaultdict(lambda: Landings(max_gap_seconds))
+        for batch in batches:
+            done = []
+            for email, origin, target, departs, lands in batch.itertuples(index=False, name=None):
+                if email != flyer:
+                    if best:
+                        done.append((flyer, best))
+                    flyer, best = email, 0
+                    landings.clear()
+                length = landings[origin].longest(departs) + 1 if origin in landings else 1
+                landings[target].add(lands, length, departs)
+                best = max(best, length)
+            yield pd.DataFrame(done, columns=["email_address", "longest_chain"])
+        if best:
+            yield pd.DataFrame([(flyer, best)], columns=["email_address", "longest_chain"])
+
+    times = [epoch_seconds(F.col(c)).alias(c) for c in ("dep", "arr")]
+    ordered = flights.select("email_address", "departure_airport_code", "arrival_airport_code", *times)
+    ordered = ordered.repartition("email_address").sortWithinPartitions("email_address", "dep", "arr")
+    return ordered.mapInPandas(pass_through, "email_address string, longest_chain long")
+
+
+# The pass travels with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from contrail.functions import avro_payloads as A
 from contrail.functions import json_payloads as J
-from contrail.operators.transforms import require_complete, union_feeds
+from contrail.functions.columns import computed_once
+from contrail.operators.stats import cumulative_window_stats
+from contrail.operators.transforms import future_arrivals, require_complete, union_feeds
 from contrail.plans import sql_fragments as S
 from contrail.plans import table_path
-from contrail.plans.flyer_stats import flyer_stats
-from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT_FIELDS
+from contrail.plans.flights import AS_OF
+from contrail.plans.flyer_stats import flyer_minutes, flyer_stats
+from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT, FLIGHT_FIELDS
 from contrail.session import new_run_dir
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
 
@@ -26,6 +29,7 @@ LOG = logging.getLogger(__name__)
 
 # The registered booking schema that readers use, and the flyer-stats schema.
 BOOKING_READER_SCHEMA_ID = 1002
+FLIGHT_SCHEMA_ID = 1003
 FLYER_STATS_SCHEMA_ID = 1004
 
 # Spark's Avro file source, addressed by class so no short-name registration is needed.
@@ -38,16 +42,16 @@ def registry(spark: SparkSession, base: str) -> dict[int, dict]:
     return A.load_registry(spark.read.parquet(table_path(base, "schema_registry")))
 
 
-def decoded_avro_records(spark: SparkSession, base: str, reader_id: int = BOOKING_READER_SCHEMA_ID) -> DataFrame:
-    """Every record of the Avro booking topic, one per position, with status and Booking fields.
+def decoded_avro_records(spark: SparkSession, base: str, reader_id: int = BOOKING_READER_SCHEMA_ID, topic: str = "skyone_avro") -> DataFrame:
+    """Every record of an Avro booking topic, one per position, with status and Booking fields.
 
-    This topic's producer writes twice the value for every long and length.
+    SkyOne's producer writes twice the value for every long and length, Sunset's writes standard Avro.
     """
     writers = registry(spark, base)
-    env = read_topic_table(spark, table_path(base, "skyone_avro_topic")).select("topic", "partition", "offset", "timestamp", "value")
+    env = read_topic_table(spark, table_path(base, f"{topic}_topic")).select("topic", "partition", "offset", "timestamp", "value")
     # Collapse copies before decoding, so each body is decoded once.
     env = one_per_position(env)
-    return A.decode_framed(env.withColumnRenamed("timestamp", "event_time"), writers, writers[reader_id], BOOKING, doubled=True)
+    return A.decode_framed(env.withColumnRenamed("timestamp", "event_time"), writers, writers[reader_id], BOOKING, doubled=topic == "skyone_avro")
 
 
 def decode_booking_avro(spark: SparkSession, base: str) -> DataFrame:
@@ -56,6 +60,34 @@ def decode_booking_avro(spark: SparkSession, base: str) -> DataFrame:
     return recs.where(F.col("avro_status") == A.DECODED).select(*BOOKING_OUTPUT)
 
 
+def both_avro_topics(spark: SparkSession, base: str) -> DataFrame:
+    """The decoded bookings of both Avro topics."""
+    sky, sun = (decoded_avro_records(spark, base, topic=t) for t in ("skyone_avro", "sunset_avro"))
+    return sky.unionByName(sun).where(F.col("avro_status") == A.DECODED)
+
+
+def consolidate_flights_avro(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Upcoming flights of both Avro booking topics as framed Avro values of the flight topic."""
+    airline = F.when(F.col("topic") == "skyone_avro", "SkyOne").otherwise("Sunset")
+    upcoming = future_arrivals(both_avro_topics(spark, base), as_of).withColumn("airline", airline)
+    return upcoming.select("airline", "partition", "offset", "event_time", computed_once(A.encode_framed(FLIGHT_SCHEMA_ID, registry(spark, base)[FLIGHT_SCHEMA_ID])).alias("value"))
+
+
+def flyer_stats_avro(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Running minutes and flights of each flyer over the consolidated Avro flights, with their framed Avro values."""
+    schemas = registry(spark, base)
+    framed = consolidate_flights_avro(spark, base, as_of).withColumnRenamed("airline", "topic")
+    flights = A.decode_framed(framed, {FLIGHT_SCHEMA_ID: schemas[FLIGHT_SCHEMA_ID]}, schemas[FLIGHT_SCHEMA_ID], FLIGHT)
+    stats = cumulative_window_stats(flyer_minutes(flights))
+    return stats.select("*", A.encode_framed(FLYER_STATS_SCHEMA_ID, schemas[FLYER_STATS_SCHEMA_ID]).alias("value"))
+
+
+def evolve_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Both Avro booking topics rewritten under the current booking schema, older names carried over by its aliases."""
+    schema = registry(spark, base)[BOOKING_READER_SCHEMA_ID]
+    return both_avro_topics(spark, base).select("topic", "partition", "offset", "schema_id", computed_once(A.encode_framed(BOOKING_READER_SCHEMA_ID, schema)).alias("value"))
+
+
 def avro_frame_audit(spark: SparkSession, base: str) -> DataFrame:
     """Record counts by writer schema id and decode status."""
     recs = decoded_avro_records(spark, base)
