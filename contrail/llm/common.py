@@ -64,11 +64,6 @@ def hashed_words(texts: list[str], split: Callable[[str], list] = plain_words) -
     return hashes, np.repeat(np.arange(len(texts)), counts)
 
 
-def given(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 #: Rows of a few numbers or short texts that are sent whole to every executor at most: some 50 MB.
 BROADCAST_ROWS = 500_000
 

@@ -10,11 +10,13 @@ is sketched for every partition at once. Equal minima make a candidate, and coun
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.common import given, read_table, saved, sent_if_small
+from contrail.functions.columns import given
+from contrail.llm.common import read_table, saved, sent_if_small
 
 SHINGLE_WORDS, CONTAINMENT = 5, 0.8
 #: Chance of finding a shortest item that a document holds just enough of.
@@ -22,7 +24,7 @@ RECALL = 0.999
 NOT_WORD = "[^\\p{L}\\p{N}]+"
 
 
-def shingles(text: str, shingle: callable) -> Column:
+def shingles(text: str, shingle: Callable[[Column, Column], Column]) -> Column:
     """``shingle(words, i)`` of each run of five words starting at i; fewer words make one shingle, none make none."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
     empty = F.array().cast("array<int>")
