@@ -48,6 +48,7 @@ JOBS = {
         reports.dedupe_replayed_records,
         reports.itinerary_chains,
         reports.next_flight_per_flyer,
+        reports.double_booked_flights,
         avro_jobs.decode_booking_avro,
         avro_jobs.avro_frame_audit,
         avro_jobs.avro_to_json,
@@ -55,9 +56,14 @@ JOBS = {
         avro_jobs.repeated_confirmation_codes,
         avro_jobs.encode_flyer_stats_avro,
         avro_jobs.json_to_avro,
+        avro_jobs.consolidate_flights_avro,
+        avro_jobs.flyer_stats_avro,
+        avro_jobs.evolve_bookings,
         lake.ingest_bookings,
         lake.upsert_sunset_merge_on_read,
         lake.upsert_sunset_copy_on_write,
+        lake.booking_history,
+        lake.flights_from_lake_tables,
         lake.describe_airline_table,
         lake.flights_view_insert,
         streams.consolidate_flights_stream,

@@ -23,6 +23,7 @@ from contrail.plans.flights import AS_OF
 from contrail.plans.flyer_stats import flyer_minutes, flyer_stats
 from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT, FLIGHT_FIELDS
 from contrail.session import new_run_dir
+from contrail.sources.tables import write_keyed
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
 
 LOG = logging.getLogger(__name__)
@@ -121,18 +122,6 @@ def consolidate_tables(spark: SparkSession, base: str, buckets: int = 16) -> Dat
     return spark.table(table).select("airline", "partition", "offset", *flight_cols)
 
 
-def write_keyed(rows: DataFrame, table: str, location: str, buckets: int, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:
-    """Save rows as a table bucketed by ``key_cols``, with JSON key and value encodings beside them.
-
-    Rows of one key land in one bucket, as a keyed topic places them in one
-    partition, and later joins or aggregations on the key read the buckets
-    without a shuffle. ``key_json`` and ``value_json`` are the two encodings.
-    """
-    value_cols = [c for c in rows.columns if c not in key_cols]
-    encoded = rows.withColumn("key_json", J.encode_json(*key_cols)).withColumn("value_json", J.encode_json(*value_cols))
-    encoded.write.bucketBy(buckets, *key_cols).sortBy(*key_cols).option("path", location).mode("errorifexists").saveAsTable(table)
-
-
 def repeated_confirmation_codes(spark: SparkSession, base: str) -> DataFrame:
     """Confirmation codes on two or more records across the JSON and Avro booking topics."""
     json_rows = [

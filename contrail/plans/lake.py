@@ -6,7 +6,7 @@ so reruns never collide, and returns the table as read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,12 +23,13 @@ from contrail.operators.upsert import (
     with_folder,
     write_partitioned,
 )
+from contrail.operators.transforms import project_except, require_complete, union_feeds
 from contrail.plans import table_path
 from contrail.plans import sql_fragments as S
 from contrail.plans.flights import AS_OF, CONSOLIDATE_FLIGHTS_SQL, booking_feeds, consolidate
-from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT, FLIGHT_FIELDS
+from contrail.schemas import BOOKING, BOOKING_FIELDS, BOOKING_KEY, FLIGHT, FLIGHT_FIELDS
 from contrail.session import new_run_dir
-from contrail.sources.tables import describe_table, ensure_database, ensure_table, insert_by_position, register_table
+from contrail.sources.tables import describe_table, ensure_database, ensure_table, insert_by_position, register_table, scan_table, write_keyed
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
 
 # File sizing of the airline tables, for formats that honour table properties.
@@ -54,8 +55,8 @@ def in_folders(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(FOLDER, T.StringType())])
 
 
-def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert both booking topics into their airline tables and read the tables back.
+def build_airline_tables(spark: SparkSession, base: str) -> dict[str, str]:
+    """Upsert both booking topics into their airline tables; the tables' catalog names by airline.
 
     The SkyOne table starts empty and the Sunset table holds the landed
     ``sunset_airline`` rows. Both are created if missing, partitioned by
@@ -64,7 +65,7 @@ def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "airline_tables")
     database = _run_database(run)
     ensure_database(spark, database, f"{run}/db")
-    out = []
+    names = {}
     for airline, topic, initial in (("SkyOne", "skyone_topic", None), ("Sunset", "sunset_topic", "sunset_airline")):
         name = f"{database}.{airline.lower()}_airline"
         location = f"{run}/{airline.lower()}_airline"
@@ -72,8 +73,46 @@ def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
         start = spark.read.parquet(table_path(base, initial)).select(*BOOKING_FIELDS) if initial else spark.createDataFrame([], BOOKING)
         merged = apply_changes(start, latest_changes(topic_changes(spark, base, topic)))
         with_folder(merged).select(*spark.table(name).columns).hint("rebalance", FOLDER).write.insertInto(name, overwrite=True)
-        out.append(spark.table(name).select(F.lit(airline).alias("airline"), *BOOKING_FIELDS))
-    return out[0].unionByName(out[1])
+        names[airline] = name
+    return names
+
+
+def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert both booking topics into their airline tables and read the tables back."""
+    tables = build_airline_tables(spark, base)
+    return union_feeds(scan_table(spark, name).select(F.lit(airline).alias("airline"), *BOOKING_FIELDS) for airline, name in tables.items())
+
+
+def flights_from_lake_tables(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
+    """The flight table, built from the complete rows of both airline tables, which are read by name."""
+    tables = build_airline_tables(spark, base)
+    unwanted = set(BOOKING_FIELDS) - set(FLIGHT_FIELDS) | {FOLDER}
+    flights = union_feeds(require_complete(project_except(scan_table(spark, name), unwanted, {"airline": F.lit(airline)}), FLIGHT_FIELDS) for airline, name in tables.items())
+    location = new_run_dir(spark, "flights_from_lake")
+    table = tables["SkyOne"].rsplit(".", 1)[0] + ".flight"
+    write_keyed(flights, table, location, buckets)
+    return scan_table(spark, table).select(*flights.columns)
+
+
+def booking_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each flyer's booking per route, and from when to when it was in force.
+
+    A change that repeats the one before it makes no version, which also passes over records landed twice.
+    """
+    changes = [topic_changes(spark, base, topic).withColumn("airline", F.lit(airline)) for airline, topic in (("SkyOne", "skyone_topic"), ("Sunset", "sunset_topic"))]
+    landed = read_booking_table(spark, table_path(base, "sunset_airline")).withColumn("airline", F.lit("Sunset"))
+    # Rows of the table have no position, and nulls come first.
+    changes = changes[0].unionByName(changes[1]).unionByName(landed, allowMissingColumns=True)
+    in_time = Window.partitionBy("airline", *BOOKING_KEY).orderBy("event_time", "partition", "offset")
+    booking = F.struct(*BOOKING_FIELDS)
+    versions = changes.withColumn("repeats", booking.eqNullSafe(F.lag(booking).over(in_time))).where("not repeats")
+    return versions.select(
+        "airline",
+        *BOOKING_FIELDS,
+        F.row_number().over(in_time).cast("long").alias("version"),
+        F.col("event_time").alias("valid_from"),
+        F.lead("event_time").over(in_time).alias("valid_to"),
+    )
 
 
 def upsert_sunset_merge_on_read(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
@@ -153,6 +192,30 @@ UNION ALL
 SELECT 'Sunset' AS airline, {_FIELDS_SQL} FROM ({UPSERT_SUNSET_SQL}) u
 """
 
+FLIGHTS_FROM_LAKE_TABLES_SQL = f"""
+SELECT {", ".join(FLIGHT_FIELDS)} FROM ({INGEST_BOOKINGS_SQL}) b
+WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FLIGHT_FIELDS)}
+"""
+
+BOOKING_HISTORY_SQL = f"""
+WITH changes AS (
+  SELECT 'SkyOne' AS airline, {_FIELDS_SQL}, event_time, partition, "offset" FROM {S.decoded_bookings('skyone_topic')} s
+  UNION ALL
+  SELECT 'Sunset', {_FIELDS_SQL}, event_time, partition, "offset" FROM {S.decoded_bookings('sunset_topic')} s
+  UNION ALL
+  SELECT 'Sunset', {_FIELDS_SQL}, NULL, NULL, NULL FROM sunset_airline),
+placed AS (
+  SELECT *, row_number() OVER w AS place, {", ".join(f"lag({c}) OVER w AS last_{c}" for c in BOOKING_FIELDS)}
+  FROM changes
+  WHERE email_address IS NOT NULL AND departure_airport_code IS NOT NULL AND arrival_airport_code IS NOT NULL
+  WINDOW w AS (PARTITION BY airline, email_address, departure_airport_code, arrival_airport_code
+               ORDER BY event_time NULLS FIRST, partition NULLS FIRST, "offset" NULLS FIRST))
+SELECT airline, {_FIELDS_SQL}, row_number() OVER w AS version, event_time AS valid_from, lead(event_time) OVER w AS valid_to
+FROM placed
+WHERE place = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM last_{c}" for c in BOOKING_FIELDS)}
+WINDOW w AS (PARTITION BY airline, email_address, departure_airport_code, arrival_airport_code ORDER BY place)
+"""
+
 FLIGHTS_VIEW_INSERT_SQL = f"""
 SELECT email_address, departure_time, departure_airport_code, arrival_time, arrival_airport_code,
        flight_number, confirmation_code, airline

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from contrail.functions import json_payloads as J
 from contrail.functions.columns import computed_once
 from contrail.operators.chains import longest_chain_per_flyer
+from contrail.operators.overlaps import count_overlaps
 from contrail.functions.times import minutes_between, parse_time
 from contrail.operators.transforms import future_arrivals, union_feeds
 from contrail.plans import sql_fragments as S
 from contrail.plans import table_path
-from contrail.plans.flights import AS_OF, BOOKING_TOPICS
+from contrail.plans.flights import AS_OF, BOOKING_TOPICS, CONSOLIDATE_FLIGHTS_SQL, booking_feeds, consolidate
 from contrail.schemas import BOOKING_FIELDS, FLIGHT_FIELDS
 from contrail.sources.topics import airline_of, decode_bookings, one_per_position, read_topic_table
 
@@ -401,3 +402,24 @@ chain(id, len) AS (SELECT id, 1 FROM f
                    UNION SELECT e.b, c.len + 1 FROM chain c JOIN edge e ON e.a = c.id)
 SELECT f.email_address, CAST(max(c.len) AS BIGINT) AS longest_chain FROM chain c JOIN f USING (id) GROUP BY 1
 """
+
+
+def double_booked_flights(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Upcoming flights that overlap in time with others of the same flyer, on either airline, and with how many."""
+    upcoming = consolidate(booking_feeds(spark, base), as_of)
+    in_order = parse_time("departure_time") < parse_time("arrival_time")
+    flights = upcoming.where(F.col("email_address").isNotNull() & in_order).select(*FLIGHT_FIELDS).distinct()
+    return count_overlaps(flights).where("overlaps > 0")
+
+
+DOUBLE_BOOKED_FLIGHTS_SQL = f"""
+WITH flights AS (
+  SELECT DISTINCT {", ".join(FLIGHT_FIELDS)}, {S.valid_time("departure_time")} AS departs, {S.valid_time("arrival_time")} AS arrives
+  FROM ({CONSOLIDATE_FLIGHTS_SQL}) c
+  WHERE email_address IS NOT NULL AND {S.valid_time("departure_time")} < {S.valid_time("arrival_time")}),
+numbered AS (SELECT *, row_number() OVER () AS id FROM flights)
+SELECT {", ".join(f"any_value(a.{c}) AS {c}" for c in FLIGHT_FIELDS)}, count(*) AS overlaps
+FROM numbered a JOIN numbered b
+  ON a.email_address = b.email_address AND a.id <> b.id AND a.departs < b.arrives AND b.departs < a.arrives
+GROUP BY a.id
+"""
