@@ -186,6 +186,15 @@ def test_fuzzy_passages_are_found_across_batches(spark):
     assert all(r["end"] - r["start"] >= 100 and r["similarity"] >= 0.9 for r in rows)
 
 
+def test_passage_is_found_though_its_sentences_come_first_elsewhere(spark):
+    one, two = prose(80, 30), prose(81, 30)
+    inner = {1: one, 2: two, 3: f"{one} {two}", 4: one, 5: two, 6: f"{one} {two}"}
+    texts = [f"{prose(500 + i, 80)} {inner.get(i, '')} {prose(600 + i, 80)}" for i in range(7)]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert [(r["doc_id"], r["other_id"]) for r in rows] == [(6, 3)]
+    assert rows[0]["start"] <= 80 and rows[0]["end"] >= 140
+
+
 def test_chains_run_forwards_in_both_texts():
     runs = np.array([[0, 0, 10], [12, 50, 5], [15, 14, 10], [40, 30, 10]])
     assert passages.chains(runs)[0] == [0, 2, 3]
