@@ -195,6 +195,16 @@ def test_passage_is_found_though_its_sentences_come_first_elsewhere(spark):
     assert rows[0]["start"] <= 80 and rows[0]["end"] >= 140
 
 
+@pytest.mark.parametrize(("length", "changed"), [(50, (4, 45)), (53, (4,)), (60, (3, 8, 51, 56)), (70, (5, 11, 17, 23, 46, 52, 58, 64))])
+def test_short_passages_with_changes_near_their_ends(spark, length, changed):
+    words = prose(90, length).split()
+    other = ["changed" if i in changed else w for i, w in enumerate(words)]
+    texts = [f"{prose(700 + i, 80)} {' '.join(inner)} {prose(800 + i, 80)}" for i, inner in enumerate((words, other))]
+    (row,) = passages.repeated_passages(table(spark, texts)).collect()
+    assert abs(row["start"] - 80) <= 3 and abs(row["end"] - 80 - length) <= 3
+    assert row["similarity"] >= 0.85
+
+
 def test_chains_run_forwards_in_both_texts():
     runs = np.array([[0, 0, 10], [12, 50, 5], [15, 14, 10], [40, 30, 10]])
     assert passages.chains(runs)[0] == [0, 2, 3]
