@@ -1,9 +1,12 @@
-"""Replaying a landed topic through the streaming stats job as it first arrived: slice by slice, with a restart."""
+"""Replaying a landed topic through the streaming stats job as it first arrived: slice by slice, with a restart after each."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from contrail.plans import table_path
 from contrail.session import ensure_rocksdb_state, new_run_dir
@@ -11,17 +14,33 @@ from contrail.sources.topics import stream_topic_table
 from contrail.streaming.jobs import flyer_stats_sink_stream, late_drop_counts, read_batches
 
 
-def offset_slices(spark: SparkSession, sf_dir: str, table: str, slices: int) -> list[DataFrame]:
-    """The records of a topic table cut into ``slices`` consecutive offset ranges."""
+def arrival_slices(spark: SparkSession, sf_dir: str, table: str, slices: int) -> list[DataFrame]:
+    """The records of a topic table cut into ``slices`` parts of about equal size, in the order in which they arrived.
+
+    A record arrives after those before it in its partition, so a partition goes on to the next slice with its first
+    record later than the slice's end. No partition runs ahead of the others, however their offsets grow.
+    """
     records = spark.read.parquet(table_path(sf_dir, table))
-    lo, hi = records.agg(F.min("offset"), F.max("offset")).first()
-    width = max(1, (hi - lo + slices) // slices)
-    sliced = records.withColumn("_slice", F.floor((F.col("offset") - F.lit(lo)) / F.lit(width)))
-    return [sliced.where(F.col("_slice") == i).drop("_slice") for i in range(slices)]
+    time = F.unix_micros("timestamp")
+    shares = [i / slices for i in range(1, slices)]
+    ends = (shares and records.agg(F.percentile_approx(time, shares, 10_000)).first()[0]) or []
+    later = F.array(*[F.min(F.when(time > end, F.col("offset"))) for end in ends]).cast("array<bigint>")
+    cuts = records.groupBy("topic", "partition").agg(later.alias("_cuts"))
+    sliced = records.join(F.broadcast(cuts), ["topic", "partition"]).withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut <= F.col("offset"))))
+    return [sliced.where(F.col("_slice") == i).select(*records.columns) for i in range(slices)]
+
 
+def replayed(spark: SparkSession, sf_dir: str, run: str, slices: int) -> Iterator[StreamingQuery]:
+    """Land the flight topic slice by slice; after each, the finished query that took all its files in one micro-batch.
 
-def land(slice_df: DataFrame, folder: str, step: int) -> None:
-    slice_df.write.mode("errorifexists").parquet(f"{folder}/step={step:05d}")
+    Files of one slice cover the same times, so in batches of their own the later ones would come too late.
+    """
+    ensure_rocksdb_state(spark)
+    for i, part in enumerate(arrival_slices(spark, sf_dir, "flight_topic", slices)):
+        part.write.mode("errorifexists").parquet(f"{run}/source/step={i:05d}")
+        query = flyer_stats_sink_stream(stream_topic_table(spark, f"{run}/source"), f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint")
+        query.awaitTermination()
+        yield query
 
 
 def flyer_stats_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,24 +49,14 @@ def flyer_stats_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns every stats row written across both runs; the second run resumes
     from the checkpoint's positions and per-flyer totals.
     """
-    ensure_rocksdb_state(spark)
     run = new_run_dir(spark, "flyer_stats_restart")
-    source, table, topic, checkpoint = f"{run}/source", f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint"
-    first, second = offset_slices(spark, sf_dir, "flight_topic", 2)
-    land(first, source, 0)
-    flyer_stats_sink_stream(stream_topic_table(spark, source, 1), table, topic, checkpoint).awaitTermination()
-    land(second, source, 1)
-    flyer_stats_sink_stream(stream_topic_table(spark, source, 1), table, topic, checkpoint).awaitTermination()
-    return read_batches(spark, table).select("email_address", "window_start", "window_end", "total_flight_duration", "number_of_flights")
+    for _ in replayed(spark, sf_dir, run, 2):
+        pass
+    return read_batches(spark, f"{run}/stats").select("email_address", "window_start", "window_end", "total_flight_duration", "number_of_flights")
 
 
 def late_drop_count_stream(spark: SparkSession, sf_dir: str, slices: int = 8) -> DataFrame:
     """Micro-batches of the streaming stats job with how many records each dropped as too late."""
-    ensure_rocksdb_state(spark)
     run = new_run_dir(spark, "late_drop_count")
-    source = f"{run}/source"
-    for i, part in enumerate(offset_slices(spark, sf_dir, "flight_topic", slices)):
-        land(part, source, i)
-    query = flyer_stats_sink_stream(stream_topic_table(spark, source, 1), f"{run}/stats", f"{run}/stats_topic", f"{run}/checkpoint")
-    query.awaitTermination()
-    return spark.createDataFrame(late_drop_counts(query), "batch_id bigint, input_rows bigint, dropped_late bigint")
+    counts = [row for query in replayed(spark, sf_dir, run, slices) for row in late_drop_counts(query)]
+    return spark.createDataFrame(counts, "batch_id bigint, input_rows bigint, dropped_late bigint")

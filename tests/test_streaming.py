@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from contrail.schemas import ENVELOPE
 from contrail.session import new_run_dir
 from contrail.streaming.jobs import flyer_stats_sink_stream, late_drop_counts, read_batches
+from contrail.streaming.replay import flyer_stats_restart, late_drop_count_stream
 
 DAY = datetime(2025, 1, 1)
 
@@ -74,3 +75,15 @@ def test_record_counts_while_its_window_is_open_and_copies_count_once(spark):
     _land(spark, source, 10, [("z", 900, 1)], 7)
     flyer_stats_sink_stream(_stream(spark, source), table, f"{run}/topic", f"{run}/ck").awaitTermination()
     assert _rows(spark, table) == {("a", "00:01"): (70, 3), ("a", "00:05"): (71, 4)}
+
+
+def test_replay_of_several_partitions_and_files_loses_no_flights(spark):
+    folder = new_run_dir(spark, "replay-partitions-test")
+    # Made-up flights: both partitions cover the same 20 minutes, one with four times the offsets, and one flight closes the last window.
+    places = [(0, i, 15 * i) for i in range(80)] + [(1, i, 60 * i + 7) for i in range(20)] + [(0, 80, 7200)]
+    rows = [(None, _flight("a", 10).encode(), "flight", p, offset, DAY + timedelta(seconds=s)) for p, offset, s in places]
+    spark.createDataFrame(rows, ENVELOPE).repartition(5).write.parquet(f"{folder}/flight_topic.parquet")
+    drops = late_drop_count_stream(spark, folder, slices=4).agg(F.sum("input_rows"), F.sum("dropped_late")).first()
+    assert tuple(drops) == (101, 0)
+    totals = flyer_stats_restart(spark, folder).agg(F.max("number_of_flights"), F.max("total_flight_duration"), F.count("*")).first()
+    assert tuple(totals) == (100, 1000, 20)
