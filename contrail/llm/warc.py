@@ -31,6 +31,7 @@ BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav
 TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 TITLE, LANGUAGE, LINK = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I), re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I), re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)')", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -44,13 +45,45 @@ def http_parts(block: bytes) -> tuple[str, list[list[str]], bytes]:
     return status, [[part.strip() for part in line.split(":", 1)] for line in lines if ":" in line], body
 
 
-def decoded(body: bytes, headers: dict[str, str]) -> str:
-    """The body as text: unpacked, in the stated character set, with bytes that don't fit replaced."""
+def unchunked(body: bytes) -> bytes:
+    """The chunks of a body joined. Archives may have joined them and kept the header, so another body stays as it is."""
+    parts, at = [], 0
+    while at < len(body):
+        size = CHUNK.match(body, at)
+        if not size:
+            return body
+        length = int(size[1], 16)
+        if not length:
+            break
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts)
+
+
+def unpacked(body: bytes, headers: dict[str, str]) -> bytes | None:
+    """The body without its transfer and content codings; None if it is damaged or has an unknown coding."""
+    codings = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}".lower().split(",")
     try:
-        packing = headers.get("content-encoding", "").lower()
-        body = gzip.decompress(body) if packing == "gzip" else zlib.decompress(body) if packing == "deflate" else body
+        for coding in map(str.strip, reversed(codings)):
+            if coding == "chunked":
+                body = unchunked(body)
+            elif coding in ("gzip", "x-gzip"):
+                body = gzip.decompress(body)
+            elif coding == "deflate":
+                try:
+                    body = zlib.decompress(body)
+                except zlib.error:
+                    # Some servers leave out the zlib header.
+                    body = zlib.decompress(body, -zlib.MAX_WBITS)
+            elif coding not in ("", "identity"):
+                return None
     except (OSError, EOFError, zlib.error):
-        return ""
+        return None
+    return body
+
+
+def decoded(body: bytes, headers: dict[str, str]) -> str:
+    """An unpacked body as text in the stated character set, with bytes that don't fit replaced."""
     stated = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(body[:2048].decode("latin-1"))
     try:
         return body.decode(stated[1] if stated else "utf-8", "replace")
@@ -71,9 +104,13 @@ def derived(record_id: str | None, uri: str | None, date: str | None, warc_heade
     status, headers, body = http_parts(block)
     named = {name.lower(): value for name, value in headers}
     kind = named.get("content-type", "").split(";")[0].strip().lower()
-    page = decoded(body, named) if kind.startswith("text/") or kind.endswith("xml") else None
+    textual = kind.startswith("text/") or kind.endswith("xml")
+    plain = unpacked(body, named) if textual else None
+    page = None if plain is None else decoded(plain, named)
     block_digest, payload_digest = digest(block), digest(body)
     about = {"warc": dict(warc_headers or {}), "http": {"status": status, "headers": headers}, "block_digest": block_digest, "payload_digest": payload_digest}
+    if textual and plain is None:
+        about["unpacked"] = False
     if page is not None and kind != "text/plain":
         title, language = TITLE.search(page), LANGUAGE.search(page)
         about |= {"title": title and html.unescape(title[1]).strip(), "lang": language and language[1], "links": [html.unescape(a or b) for a, b in LINK.findall(page)]}
@@ -93,7 +130,7 @@ def derive(responses: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     ``responses`` has ``record_id``, ``target_uri``, ``date`` (text), ``warc_headers`` (a map) and ``block``, the HTTP
     response as bytes; columns named in ``keys`` are passed on. Each response gives one metadata record, and one
-    conversion record if its body is text; an empty or null block gives metadata alone, and repeated rows give equal
+    conversion record if its body is text; where that can't be unpacked, the metadata say so instead. An empty or null block gives metadata alone, and repeated rows give equal
     records. ``encode`` writes the rows as WARC.
     """
     keys = keys or []

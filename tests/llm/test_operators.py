@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import json
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -230,3 +233,17 @@ def test_warc_derivatives_refer_to_their_source(spark):
         length = int(re.search(rb"Content-Length: (\d+)", head)[1])
         assert rest[length:] == b"\r\n\r\n" and warc.digest(rest[:length]) == r["block_digest"]
     assert warc.derive(responses.limit(0)).count() == 0
+
+
+def test_packed_and_chunked_bodies_are_read():
+    page = b"<p>One two</p>"
+    chunked = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (data[:5], data[5:])) + b"0\r\n\r\n"
+    raw = zlib.compress(page, wbits=-15)
+    bodies = [("", "chunked", chunked(page)), ("gzip", "chunked", chunked(gzip.compress(page))), ("deflate", "", raw), ("deflate", "", zlib.compress(page)), ("", "chunked", page)]
+    # The last two are made-up bodies that nobody can unpack.
+    for content, transfer, body in [*bodies, ("gzip", "", b"damaged"), ("unknown", "", page)]:
+        head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: {content}\r\nTransfer-Encoding: {transfer}\r\n\r\n"
+        metadata, *conversion = warc.derived("<urn:uuid:1>", None, None, None, head.encode() + body)
+        readable = (content, transfer, body) in bodies
+        assert [record[-1] for record in conversion] == (["One two"] if readable else [])
+        assert json.loads(metadata[-1]).get("unpacked", True) == readable
