@@ -36,6 +36,9 @@ FLYER_STATS_SCHEMA_ID = 1004
 # Spark's Avro file source, addressed by class so no short-name registration is needed.
 AVRO_FILE_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Topics whose producer writes twice the value for every long and length; the others hold standard Avro.
+DOUBLED_TOPICS = ("skyone_avro",)
+
 BOOKING_OUTPUT = ["partition", "offset", "event_time", "schema_id", *BOOKING_FIELDS]
 
 
@@ -43,16 +46,17 @@ def registry(spark: SparkSession, base: str) -> dict[int, dict]:
     return A.load_registry(spark.read.parquet(table_path(base, "schema_registry")))
 
 
-def decoded_avro_records(spark: SparkSession, base: str, reader_id: int = BOOKING_READER_SCHEMA_ID, topic: str = "skyone_avro") -> DataFrame:
-    """Every record of an Avro booking topic, one per position, with status and Booking fields.
+def avro_records(spark: SparkSession, base: str, topic: str) -> DataFrame:
+    """Every record of an Avro booking topic, one per position."""
+    env = read_topic_table(spark, table_path(base, f"{topic}_topic")).select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), "value")
+    # Copies are collapsed before decoding, so each body is decoded once.
+    return one_per_position(env)
 
-    SkyOne's producer writes twice the value for every long and length, Sunset's writes standard Avro.
-    """
+
+def decoded_avro_records(spark: SparkSession, base: str, reader_id: int = BOOKING_READER_SCHEMA_ID, topic: str = "skyone_avro") -> DataFrame:
+    """Every record of an Avro booking topic, one per position, with status and Booking fields."""
     writers = registry(spark, base)
-    env = read_topic_table(spark, table_path(base, f"{topic}_topic")).select("topic", "partition", "offset", "timestamp", "value")
-    # Collapse copies before decoding, so each body is decoded once.
-    env = one_per_position(env)
-    return A.decode_framed(env.withColumnRenamed("timestamp", "event_time"), writers, writers[reader_id], BOOKING, doubled=topic == "skyone_avro")
+    return A.decode_framed(avro_records(spark, base, topic), writers, writers[reader_id], BOOKING, doubled=topic in DOUBLED_TOPICS)
 
 
 def decode_booking_avro(spark: SparkSession, base: str) -> DataFrame:
@@ -84,9 +88,14 @@ def flyer_stats_avro(spark: SparkSession, base: str, as_of: str = AS_OF) -> Data
 
 
 def evolve_bookings(spark: SparkSession, base: str) -> DataFrame:
-    """Both Avro booking topics rewritten under the current booking schema, older names carried over by its aliases."""
-    schema = registry(spark, base)[BOOKING_READER_SCHEMA_ID]
-    return both_avro_topics(spark, base).select("topic", "partition", "offset", "schema_id", computed_once(A.encode_framed(BOOKING_READER_SCHEMA_ID, schema)).alias("value"))
+    """Both Avro booking topics rewritten under the current booking schema, older names carried over by its aliases.
+
+    The job fails on a record with a field that the current schema doesn't know, or without one that has no default.
+    """
+    writers = registry(spark, base)
+    read = union_feeds(A.read_framed(avro_records(spark, base, topic), writers, topic in DOUBLED_TOPICS) for topic in ("skyone_avro", "sunset_avro"))
+    decoded = read.where(F.col("avro_status") == A.DECODED)
+    return decoded.select("topic", "partition", "offset", "schema_id", computed_once(A.rewrite_framed(writers, BOOKING_READER_SCHEMA_ID)).alias("value"))
 
 
 def avro_frame_audit(spark: SparkSession, base: str) -> DataFrame:
