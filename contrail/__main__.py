@@ -13,8 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from contrail.plans import avro_jobs, flights, flyer_stats, lake, reports
+from contrail.plans import airline_tables, avro_jobs, flights, flyer_stats, lake, reports
 from contrail.session import configure
+from contrail.streaming import avro_flow, flight_table
 from contrail.streaming import jobs as streams
 
 JOBS = {
@@ -56,14 +57,16 @@ JOBS = {
         avro_jobs.repeated_confirmation_codes,
         avro_jobs.encode_flyer_stats_avro,
         avro_jobs.json_to_avro,
-        avro_jobs.consolidate_flights_avro,
-        avro_jobs.flyer_stats_avro,
+        avro_flow.consolidate_flights_avro,
+        avro_flow.flyer_stats_avro,
         avro_jobs.evolve_bookings,
-        lake.ingest_bookings,
+        airline_tables.ingest_bookings,
+        airline_tables.ingest_bookings_daily,
+        airline_tables.compact_sunset_table,
         lake.upsert_sunset_merge_on_read,
         lake.upsert_sunset_copy_on_write,
         lake.booking_history,
-        lake.flights_from_lake_tables,
+        airline_tables.flights_from_lake_tables,
         lake.describe_airline_table,
         lake.flights_view_insert,
         streams.consolidate_flights_stream,
@@ -72,6 +75,8 @@ JOBS = {
         streams.ingest_bookings_stream,
         streams.flyer_stats_stream,
         streams.dedupe_stream_within_watermark,
+        avro_flow.live_flyer_totals,
+        flight_table.consolidate_tables_stream,
     )
 }
 

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from contrail.functions import avro_payloads as A
 from contrail.functions import json_payloads as J
 from contrail.functions.columns import computed_once
-from contrail.operators.stats import cumulative_window_stats
-from contrail.operators.transforms import future_arrivals, require_complete, union_feeds
+from contrail.operators.transforms import require_complete, union_feeds
 from contrail.plans import sql_fragments as S
 from contrail.plans import table_path
-from contrail.plans.flights import AS_OF
-from contrail.plans.flyer_stats import flyer_minutes, flyer_stats
-from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT, FLIGHT_FIELDS
+from contrail.plans.flyer_stats import flyer_stats
+from contrail.schemas import BOOKING, BOOKING_FIELDS, FLIGHT_FIELDS
 from contrail.session import new_run_dir
 from contrail.sources.tables import write_keyed
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
@@ -30,7 +28,6 @@ LOG = logging.getLogger(__name__)
 
 # The registered booking schema that readers use, and the flyer-stats schema.
 BOOKING_READER_SCHEMA_ID = 1002
-FLIGHT_SCHEMA_ID = 1003
 FLYER_STATS_SCHEMA_ID = 1004
 
 # Spark's Avro file source, addressed by class so no short-name registration is needed.
@@ -71,22 +68,6 @@ def both_avro_topics(spark: SparkSession, base: str) -> DataFrame:
     return sky.unionByName(sun).where(F.col("avro_status") == A.DECODED)
 
 
-def consolidate_flights_avro(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    """Upcoming flights of both Avro booking topics as framed Avro values of the flight topic."""
-    airline = F.when(F.col("topic") == "skyone_avro", "SkyOne").otherwise("Sunset")
-    upcoming = future_arrivals(both_avro_topics(spark, base), as_of).withColumn("airline", airline)
-    return upcoming.select("airline", "partition", "offset", "event_time", computed_once(A.encode_framed(FLIGHT_SCHEMA_ID, registry(spark, base)[FLIGHT_SCHEMA_ID])).alias("value"))
-
-
-def flyer_stats_avro(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    """Running minutes and flights of each flyer over the consolidated Avro flights, with their framed Avro values."""
-    schemas = registry(spark, base)
-    framed = consolidate_flights_avro(spark, base, as_of).withColumnRenamed("airline", "topic")
-    flights = A.decode_framed(framed, {FLIGHT_SCHEMA_ID: schemas[FLIGHT_SCHEMA_ID]}, schemas[FLIGHT_SCHEMA_ID], FLIGHT)
-    stats = cumulative_window_stats(flyer_minutes(flights))
-    return stats.select("*", A.encode_framed(FLYER_STATS_SCHEMA_ID, schemas[FLYER_STATS_SCHEMA_ID]).alias("value"))
-
-
 def evolve_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Both Avro booking topics rewritten under the current booking schema, older names carried over by its aliases.
 
@@ -113,7 +94,7 @@ def avro_to_json(spark: SparkSession, base: str) -> DataFrame:
     return recs.select("partition", "offset", J.encode_json(*BOOKING_FIELDS).alias("value"))
 
 
-def consolidate_tables(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
+def consolidate_tables(spark: SparkSession, base: str) -> DataFrame:
     """Complete flight rows of both airlines (SkyOne from Avro, Sunset from JSON), no time filter.
 
     The rows are written to a table bucketed by departure airport and flight
@@ -127,7 +108,7 @@ def consolidate_tables(spark: SparkSession, base: str, buckets: int = 16) -> Dat
     rows = require_complete(union_feeds([skyone, sunset]), FLIGHT_FIELDS).select("airline", "partition", "offset", *flight_cols)
     location = new_run_dir(spark, "flight_keyed")
     table = "flight_keyed_" + location.rsplit("-", 1)[-1]
-    write_keyed(rows, table, location, buckets)
+    write_keyed(rows, table, location)
     return spark.table(table).select("airline", "partition", "offset", *flight_cols)
 
 
@@ -185,14 +166,6 @@ def json_to_avro(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.format(AVRO_FILE_FORMAT).load(path).select(*BOOKING_FIELDS)
 
 
-def read_avro(spark: SparkSession, path: str, reader_schema: dict | None = None) -> DataFrame:
-    """Avro files, optionally read through a reader schema whose aliases rename older fields."""
-    reader = spark.read.format(AVRO_FILE_FORMAT)
-    if reader_schema is not None:
-        reader = reader.option("avroSchema", A.schema_json_text(reader_schema))
-    return reader.load(path)
-
-
 JSON_TO_AVRO_SQL = f"""
 SELECT {", ".join(BOOKING_FIELDS)}
 FROM {S.decoded_bookings("skyone_topic")} d

@@ -13,9 +13,7 @@ from pyspark.sql import types as T
 from contrail.operators.upsert import (
     CHANGE_SCHEMA,
     FOLDER,
-    apply_changes,
     changes_of,
-    latest_changes,
     log_changes,
     merged_view,
     read_booking_table,
@@ -23,18 +21,14 @@ from contrail.operators.upsert import (
     with_folder,
     write_partitioned,
 )
-from contrail.operators.transforms import project_except, require_complete, union_feeds
-from contrail.plans import table_path
 from contrail.plans import sql_fragments as S
+from contrail.plans import table_path
 from contrail.plans.flights import AS_OF, CONSOLIDATE_FLIGHTS_SQL, booking_feeds, consolidate
-from contrail.schemas import BOOKING, BOOKING_FIELDS, BOOKING_KEY, FLIGHT, FLIGHT_FIELDS
+from contrail.schemas import BOOKING_FIELDS, BOOKING_KEY, FLIGHT, FLIGHT_FIELDS
 from contrail.session import new_run_dir
-from contrail.sources.tables import describe_table, ensure_database, ensure_table, insert_by_position, register_table, scan_table, write_keyed
+from contrail.sources.tables import describe_table, ensure_database, ensure_table, insert_by_position, register_table
 from contrail.sources.topics import decode_bookings, one_per_position, read_topic_table
 
-# File sizing of the airline tables, for formats that honour table properties.
-AIRLINE_TABLE_PROPERTIES = {"write.target-file-size-bytes": "134217728"}
-
 
 def _run_database(run_dir: str) -> str:
     return "airlines_" + run_dir.rsplit("-", 1)[-1]
@@ -55,45 +49,6 @@ def in_folders(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(FOLDER, T.StringType())])
 
 
-def build_airline_tables(spark: SparkSession, base: str) -> dict[str, str]:
-    """Upsert both booking topics into their airline tables; the tables' catalog names by airline.
-
-    The SkyOne table starts empty and the Sunset table holds the landed
-    ``sunset_airline`` rows. Both are created if missing, partitioned by
-    arrival airport.
-    """
-    run = new_run_dir(spark, "airline_tables")
-    database = _run_database(run)
-    ensure_database(spark, database, f"{run}/db")
-    names = {}
-    for airline, topic, initial in (("SkyOne", "skyone_topic", None), ("Sunset", "sunset_topic", "sunset_airline")):
-        name = f"{database}.{airline.lower()}_airline"
-        location = f"{run}/{airline.lower()}_airline"
-        ensure_table(spark, name, in_folders(BOOKING), [FOLDER], location, AIRLINE_TABLE_PROPERTIES)
-        start = spark.read.parquet(table_path(base, initial)).select(*BOOKING_FIELDS) if initial else spark.createDataFrame([], BOOKING)
-        merged = apply_changes(start, latest_changes(topic_changes(spark, base, topic)))
-        with_folder(merged).select(*spark.table(name).columns).hint("rebalance", FOLDER).write.insertInto(name, overwrite=True)
-        names[airline] = name
-    return names
-
-
-def ingest_bookings(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert both booking topics into their airline tables and read the tables back."""
-    tables = build_airline_tables(spark, base)
-    return union_feeds(scan_table(spark, name).select(F.lit(airline).alias("airline"), *BOOKING_FIELDS) for airline, name in tables.items())
-
-
-def flights_from_lake_tables(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
-    """The flight table, built from the complete rows of both airline tables, which are read by name."""
-    tables = build_airline_tables(spark, base)
-    unwanted = set(BOOKING_FIELDS) - set(FLIGHT_FIELDS) | {FOLDER}
-    flights = union_feeds(require_complete(project_except(scan_table(spark, name), unwanted, {"airline": F.lit(airline)}), FLIGHT_FIELDS) for airline, name in tables.items())
-    location = new_run_dir(spark, "flights_from_lake")
-    table = tables["SkyOne"].rsplit(".", 1)[0] + ".flight"
-    write_keyed(flights, table, location, buckets)
-    return scan_table(spark, table).select(*flights.columns)
-
-
 def booking_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each flyer's booking per route, and from when to when it was in force.
 

@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 from contrail.functions import json_payloads as J
 
 
-def _ident(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it is missing."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
 
 
 def ensure_table(
@@ -41,7 +41,7 @@ def ensure_table(
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = list(partition_by)
-    clauses = [f"CREATE TABLE IF NOT EXISTS {_ident(name)} ({columns}) USING {using}"]
+    clauses = [f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({columns}) USING {using}"]
     if parts:
         clauses.append("PARTITIONED BY (" + ", ".join(f"`{p}`" for p in parts) + ")")
     if location:
@@ -53,7 +53,7 @@ def ensure_table(
 
 def register_table(spark: SparkSession, name: str, path: str, using: str = "parquet") -> None:
     """Expose existing files at ``path`` as a catalog table, if not yet registered."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_ident(name)} USING {using} OPTIONS (path '{path}')")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} USING {using} OPTIONS (path '{path}')")
 
 
 def scan_table(spark: SparkSession, name: str, streaming: bool = False) -> DataFrame:
@@ -75,20 +75,20 @@ def insert_by_position(spark: SparkSession, table: str, view: str, columns: Iter
     the table stores its partition column last.
     """
     cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"INSERT INTO {_ident(table)} ({cols}) SELECT * FROM {_ident(view)}")
+    spark.sql(f"INSERT INTO {quoted(table)} ({cols}) SELECT * FROM {quoted(view)}")
 
 
-def append_table(df: DataFrame, name: str) -> None:
-    """Append rows to a catalog table by column name."""
-    df.select(*spark_columns(df, name)).write.insertInto(name)
+#: Bytes of a table that one bucket holds, by Spark's estimate.
+BUCKET_BYTES = 128 * 1024 * 1024
 
 
-def spark_columns(df: DataFrame, name: str) -> list[str]:
-    """``df``'s columns in the table's stored order (partition columns last)."""
-    return [c for c in df.sparkSession.table(name).columns]
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets a table of ``rows`` is cut into, so that they keep their size as the data grows."""
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(1, min(100_000, -(-size // BUCKET_BYTES)))
 
 
-def write_keyed(rows: DataFrame, table: str, location: str, buckets: int, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:
+def write_keyed(rows: DataFrame, table: str, location: str, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:
     """Save rows as a table bucketed by ``key_cols``, with JSON key and value encodings beside them.
 
     Rows of one key land in one bucket, as a keyed topic places them in one
@@ -97,4 +97,4 @@ def write_keyed(rows: DataFrame, table: str, location: str, buckets: int, key_co
     """
     value_cols = [c for c in rows.columns if c not in key_cols]
     encoded = rows.withColumn("key_json", J.encode_json(*key_cols)).withColumn("value_json", J.encode_json(*value_cols))
-    encoded.write.bucketBy(buckets, *key_cols).sortBy(*key_cols).option("path", location).mode("errorifexists").saveAsTable(table)
+    encoded.write.bucketBy(buckets_for(rows), *key_cols).sortBy(*key_cols).option("path", location).mode("errorifexists").saveAsTable(table)

@@ -84,19 +84,19 @@ def booking_columns(doc: Column) -> list[Column]:
     return cols
 
 
-def decode_bookings(topic_df: DataFrame, fields: tuple[str, ...] = BOOKING_FIELDS, strict: bool = False) -> DataFrame:
+def decode_bookings(topic_df: DataFrame, fields: tuple[str, ...] = BOOKING_FIELDS, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """JSON booking records -> position, event time and typed Booking fields.
 
     Lenient (default): records whose value is not a UTF-8 JSON object are
     dropped (``quarantine`` lists them) and unknown fields are ignored.
     ``strict=True`` instead fails the job on the first such record or field.
     Copies are not yet collapsed, so callers can narrow the frame before
-    ``one_per_position``.
+    ``one_per_position``. ``keep`` names further columns of the records to carry along.
     """
     if strict:
         topic_df = require_strict_json(topic_df, BOOKING_FIELDS)
     wanted = [c for c, name in zip(booking_columns(F.col("_doc")), BOOKING_FIELDS) if name in fields]
-    return parsed_documents(topic_df).select("topic", "partition", "offset", "event_time", *wanted)
+    return parsed_documents(topic_df, keep).select("topic", "partition", "offset", "event_time", *keep, *wanted)
 
 
 def require_strict_json(topic_df: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -113,7 +113,7 @@ def require_strict_json(topic_df: DataFrame, fields: tuple[str, ...]) -> DataFra
     return topic_df.where(check.isNull())
 
 
-def parsed_documents(topic_df: DataFrame) -> DataFrame:
+def parsed_documents(topic_df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Position, event time and the parsed JSON object (``_doc``) of each decodable record.
 
     Each record yields zero or one document through a generator, so the
@@ -122,7 +122,7 @@ def parsed_documents(topic_df: DataFrame) -> DataFrame:
     """
     doc = J.parse_payload(F.col("value"))
     present = F.filter(F.array(doc), lambda d: d.isNotNull())
-    return topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), F.explode(present).alias("_doc"))
+    return topic_df.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), *keep, F.explode(present).alias("_doc"))
 
 
 def decode_flights(topic_df: DataFrame) -> DataFrame:

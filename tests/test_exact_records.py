@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions.times import format_iso_millis, parse_time
-from contrail.operators.upsert import changes_of, log_changes, merged_view, read_booking_table, rewrite_touched_partitions, write_partitioned
-from contrail.plans import lake
+from contrail.plans import airline_tables, lake
 from contrail.schemas import BOOKING
 from contrail.session import new_run_dir
 from contrail.sources.topics import stream_topic_table
@@ -53,7 +52,7 @@ def test_upserts_keep_every_code(spark, landed):
     assert codes(lake.upsert_sunset_copy_on_write(spark, landed)) == sunset
     assert codes(lake.upsert_sunset_merge_on_read(spark, landed)) == sunset
     both = {"": 5, "ord": 4, "ORD": 4}
-    assert codes(lake.ingest_bookings(spark, landed)) == both
+    assert codes(airline_tables.ingest_bookings(spark, landed)) == both
     assert codes(jobs.ingest_bookings_stream(spark, landed)) == both
 
 
