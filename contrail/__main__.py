@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from contrail.plans import airline_tables, avro_jobs, flights, flyer_stats, lake, reports
+from contrail.plans import airline_tables, avro_jobs, corrections, flights, flyer_stats, lake, load_test, reports
 from contrail.session import configure
 from contrail.streaming import avro_flow, flight_table
 from contrail.streaming import jobs as streams
@@ -50,6 +50,10 @@ JOBS = {
         reports.itinerary_chains,
         reports.next_flight_per_flyer,
         reports.double_booked_flights,
+        reports.rebooking_options,
+        load_test.generate_bookings,
+        corrections.restate_avro_prices,
+        corrections.erase_flyer,
         avro_jobs.decode_booking_avro,
         avro_jobs.avro_frame_audit,
         avro_jobs.avro_to_json,

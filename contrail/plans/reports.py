@@ -423,3 +423,46 @@ FROM numbered a JOIN numbered b
   ON a.email_address = b.email_address AND a.id <> b.id AND a.departs < b.arrives AND b.departs < a.arrives
 GROUP BY a.id
 """
+
+
+def rebooking_options(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """For each upcoming departure the next one on its route by either airline, and how many flyers a cancellation would concern.
+
+    The options of a route are first cut down to the best one for each time of departure, so a route's window holds no
+    more rows than there are such times, however many are booked.
+    """
+    flights = consolidate(booking_feeds(spark, base), as_of)
+    route = ["departure_airport_code", "arrival_airport_code"]
+    departure = ["airline", "flight_number", *route, "departure_time", "arrival_time"]
+    upcoming = flights.where(parse_time(F.col("departure_time")) > F.lit(as_of).cast("timestamp_ntz")).dropna(subset=["flight_number", *route])
+    departures = upcoming.select(*departure, "email_address").distinct().groupBy(*departure).agg(F.count("email_address").alias("flyers"))
+    # Valid times are padded, so their text is in order of time.
+    best = departures.groupBy(*route, "departure_time").agg(F.min(F.struct("arrival_time", "airline", "flight_number")).alias("best"))
+    following = F.lead(F.struct("departure_time", "best")).over(Window.partitionBy(*route).orderBy("departure_time"))
+    options = best.select(*route, "departure_time", following.alias("next"))
+    joined = departures.join(options, [*route, "departure_time"])
+    wait = minutes_between(parse_time(F.col("departure_time")), parse_time(F.col("next.departure_time")))
+    return joined.select(
+        *departure,
+        "flyers",
+        F.col("next.best.airline").alias("next_airline"),
+        F.col("next.best.flight_number").alias("next_flight_number"),
+        F.col("next.departure_time").alias("next_departure_time"),
+        wait.alias("wait_minutes"),
+    )
+
+
+REBOOKING_OPTIONS_SQL = f"""
+WITH departures AS (
+  SELECT airline, flight_number, departure_airport_code, arrival_airport_code, departure_time, arrival_time, count(DISTINCT email_address) AS flyers
+  FROM ({CONSOLIDATE_FLIGHTS_SQL}) c
+  WHERE flight_number IS NOT NULL AND departure_airport_code IS NOT NULL AND arrival_airport_code IS NOT NULL
+    AND {S.valid_time("departure_time")} > TIMESTAMP '{AS_OF}'
+  GROUP BY ALL)
+SELECT d.* EXCLUDE (flyers), d.flyers, n.airline AS next_airline, n.flight_number AS next_flight_number, n.departure_time AS next_departure_time,
+       {S.minutes(S.valid_time("d.departure_time"), S.valid_time("n.departure_time"))} AS wait_minutes
+FROM departures d LEFT JOIN departures n
+  ON n.departure_airport_code = d.departure_airport_code AND n.arrival_airport_code = d.arrival_airport_code AND n.departure_time > d.departure_time
+QUALIFY row_number() OVER (PARTITION BY d.airline, d.flight_number, d.departure_airport_code, d.arrival_airport_code, d.departure_time, d.arrival_time
+                           ORDER BY n.departure_time, n.arrival_time, n.airline, n.flight_number) = 1
+"""
