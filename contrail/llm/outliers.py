@@ -3,7 +3,7 @@
 Statistics of every text's words, lines, letters and marks are brought to comparable scales. For each language and source, the minimum
 covariance determinant gives a centre and spread that junk can't pull away: starting from medians, the nearest
 three quarters of the rows set the next centre and covariance, again and again. Documents too far from the
-centre by Mahalanobis distance are rejected. Every step is an aggregate over all rows of all groups at once.
+centre by Mahalanobis distance are rejected. A source with few documents leans on its language's estimate. Every step is an aggregate over all rows of all groups at once.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ REPEAT_WINDOW = 8
 
 #: Rows of a group that set its centre and covariance, and the rounds in which they are chosen anew.
 CORE, ROUNDS = 0.75, 5
-#: Groups with fewer rows than this are judged together with the others of their language.
-LEAST_ROWS = 200
+#: Documents that a language's estimate counts as much as in those of its sources.
+PRIOR_ROWS = 100
 #: Share of rows of a normal distribution beyond the limit, as a normal quantile: one in a million.
 LIMIT_Z = 4.75
 #: Spread that every statistic is granted at least, so that one which is nearly always the same rejects nobody by itself.
@@ -149,23 +149,45 @@ def robust_centres(points: DataFrame) -> DataFrame:
     return centres
 
 
+def drawn_together(groups: DataFrame) -> DataFrame:
+    """``centre`` and ``precision`` of every source, drawn towards its language's the fewer ``rows`` it has."""
+
+    def blend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            centres, precisions = [], []
+            for row in batch.itertuples(index=False):
+                own = row.rows / (row.rows + PRIOR_ROWS)
+                spread = lambda precision: np.linalg.inv(np.array(precision).reshape(SIZE, SIZE))
+                centres.append(own * np.array(row.centre) + (1 - own) * np.array(row.wide_centre))
+                precisions.append(np.linalg.inv(own * spread(row.precision) + (1 - own) * spread(row.wide_precision)).ravel())
+            yield pd.DataFrame({"family": batch["family"], "centre": centres, "precision": precisions})
+
+    return groups.mapInPandas(blend, "family string, centre array<double>, precision array<double>")
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Statistics and verdict of every document.
 
     Returns one row for each row of ``docs``: ``doc_id``, the counts of ``BASE``, ``base_failed`` (under 20 words,
-    or over 30% of them in repeated windows), ``distance`` and ``kept``. Null languages and sources form groups
-    like any other; groups of under ``LEAST_ROWS`` rows are judged with the rest of their language's small groups.
+    or over 30% of them in repeated windows), ``distance`` and ``kept``. Every source of a language has an estimate of
+    its own, in which the language's counts as much as ``PRIOR_ROWS`` documents, so verdicts don't turn at a size. Null
+    languages and sources form groups like any other.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = saved(text_statistics(docs).select("*", failed.alias("base_failed"), *[c.cast("double").alias(x) for c, x in zip(scaled(), AXES, strict=True)]))
-    own, wider = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    rows = counted.groupBy(own.alias("own")).agg(F.count("*").alias("rows"))
-    points = counted.withColumn("own", own).join(rows, "own").withColumn("family", F.when(F.col("rows") >= LEAST_ROWS, F.col("own")).otherwise(wider))
-    placed = points.join(robust_centres(points), "family").withColumn("distance", squared_distance())
+    name = lambda *columns: F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    points = counted.withColumn("family", name("lang", "source")).withColumn("wide", name("lang"))
+    centres = robust_centres(points.select(F.explode(F.array("family", "wide")).alias("family"), *AXES))
+    sizes = points.groupBy("family", "wide").agg(F.count("*").alias("rows"))
+    wide = centres.toDF("wide", "wide_centre", "wide_precision")
+    placed = points.join(saved(drawn_together(sizes.join(centres, "family").join(wide, "wide"))), "family").withColumn("distance", squared_distance())
     # A covariance of the nearest rows alone is too narrow: distances shrink until the median is that of a normal distribution.
-    middle = placed.groupBy("family").agg(F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / normal_quantile_of_distance(0)).alias("narrow"))
+    median = lambda group: placed.groupBy(group).agg((F.percentile_approx("distance", 0.5, 1000) / normal_quantile_of_distance(0)).alias(f"{group}_median"))
+    own = F.col("rows") / (F.col("rows") + PRIOR_ROWS)
+    narrow = F.greatest(F.lit(1.0), own * F.col("family_median") + (1 - own) * F.col("wide_median"))
+    narrow = sizes.join(median("family"), "family").join(median("wide"), "wide").select("family", narrow.alias("narrow"))
     distance = F.col("distance") / F.col("narrow")
-    return placed.join(middle, "family").select("doc_id", *BASE, "base_failed", (~F.col("base_failed") & (distance <= normal_quantile_of_distance(LIMIT_Z))).alias("kept"), distance.alias("distance"))
+    return placed.join(narrow, "family").select("doc_id", *BASE, "base_failed", (~F.col("base_failed") & (distance <= normal_quantile_of_distance(LIMIT_Z))).alias("kept"), distance.alias("distance"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
