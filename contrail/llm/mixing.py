@@ -72,11 +72,11 @@ def plan_mix(sized: DataFrame, weights: DataFrame, seed: int = 1, most_epochs: i
     return saved(by_source(targets, ends, "left").select("source", "source_size", "target", "whole", "step", "last"))
 
 
-def repeats(seed: int = 1) -> Column:
-    """How often a document is taken, from the columns of its source's plan."""
-    place = order(seed)
-    in_part = F.col("step").isNotNull() & ((F.shiftright(place, 64 - STEP_BITS) < F.col("step")) | (place <= F.coalesce("last", F.lit(-(1 << 63)))))
-    return F.col("whole") + in_part.cast("long")
+def repeats(seed: int = 1, plan: str = "") -> Column:
+    """How often a document is taken, from its source's plan, whose columns may lie within the column ``plan``."""
+    place, whole, step, last = order(seed), *[F.col(f"{plan}.{name}" if plan else name) for name in ("whole", "step", "last")]
+    in_part = step.isNotNull() & ((F.shiftright(place, 64 - STEP_BITS) < step) | (place <= F.coalesce(last, F.lit(-(1 << 63)))))
+    return whole + in_part.cast("long")
 
 
 def weights_in_turn(docs: DataFrame) -> DataFrame:
@@ -86,11 +86,15 @@ def weights_in_turn(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: DataFrame | None = None, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` that enter the mix, with all their columns and how often each counts, as ``repeats``."""
+    """The rows of ``docs`` that enter the mix, with all their columns and how often each counts, as ``repeats``.
+
+    A column of that name gives way; so do ``other_source`` and ``source_plan``.
+    """
     sized = saved(docs.select("doc_id", "source", words("text").alias("size")))
     plan = plan_mix(sized, weights if weights is not None else weights_in_turn(sized), seed)
-    ends = plan.select("source", "whole", "step", "last")
-    return by_source(docs.drop("whole", "step", "last"), ends).withColumn("repeats", repeats(seed)).drop("whole", "step", "last").where("repeats > 0")
+    ends = plan.select("source", F.struct("whole", "step", "last").alias("source_plan"))
+    planned = by_source(docs.drop("source_plan", "other_source"), ends)
+    return planned.withColumn("repeats", repeats(seed, "source_plan")).drop("source_plan").where("repeats > 0")
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 1) -> DataFrame:
