@@ -55,10 +55,22 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _storage(spark: SparkSession, name: str):
+    """A path and the file system that it lies in."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def was_written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has written ``folder`` to its end."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    path, storage = _storage(spark, f"{folder}/_SUCCESS")
+    return storage.exists(path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the same run has made under ``new_run_dir``."""
+    path, storage = _storage(spark, folder)
+    storage.delete(path, True)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

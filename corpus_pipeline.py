@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import decontamination, mixing, pii, simhash, toxicity
 from contrail.llm.common import read_table, saved, sent_if_small
-from contrail.session import new_run_dir
+from contrail.session import new_run_dir, remove_folder
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -50,10 +53,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in ``folder``, each written to the shared scratch folder and read by the next."""
+def staged(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents in ``folder``, then those after each stage, with its name. Each is there until the one after next is asked for.
+
+    A stage is written to the shared scratch folder and read by the next, and goes once that one is written.
+    """
     docs, written = read_table(spark, folder, "documents"), new_run_dir(spark, "corpus")
-    for place, (_, stage) in enumerate(STAGES):
+    yield "documents", docs
+    for place, (name, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{written}/{place}")
         docs = spark.read.parquet(f"{written}/{place}")
+        if place:
+            remove_folder(spark, f"{written}/{place - 1}")
+        yield name, docs
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages over the documents in ``folder``.
+
+    Null and empty texts pass through the filters as texts without words: they are near duplicates of each other, so
+    one of them stays, and the mix has no use for it. Repeated rows are near duplicates too.
+    """
+    for _, docs in staged(spark, folder):
+        pass
     return docs
+
+
+def documents_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents each stage takes in and removes, per source, to compare one run with the last.
+
+    Returns ``place`` of the stage from 1, ``stage``, ``source``, ``documents`` before it, ``removed`` and ``removed_share``.
+    """
+    counts = [(name, saved(docs.groupBy("source").count())) for name, docs in staged(spark, folder)]
+    rows = []
+    for place, ((_, before), (name, after)) in enumerate(zip(counts, counts[1:]), 1):
+        both = before.join(after.toDF("left_source", "left"), F.col("source").eqNullSafe(F.col("left_source")), "left")
+        removed = F.col("count") - F.coalesce("left", F.lit(0))
+        rows.append(both.select(F.lit(place).alias("place"), F.lit(name).alias("stage"), "source", F.col("count").alias("documents"), removed.alias("removed"), (removed / F.col("count")).alias("removed_share")))
+    return reduce(DataFrame.unionByName, rows)
