@@ -11,6 +11,7 @@ they are merged into one, so however many runs there were, a read touches only a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,9 @@ def _write_part(rows: DataFrame, root: str, part: str) -> None:
 
 
 def _parts(spark: SparkSession, root: str, parts: Sequence[str]) -> DataFrame:
-    out = spark.createDataFrame([], PART_SCHEMA)
-    for part in parts:
-        out = out.unionByName(spark.read.schema(PART_SCHEMA).parquet(f"{root}/parts/{part}"))
-    return out
+    if not parts:
+        return spark.createDataFrame([], PART_SCHEMA)
+    return reduce(DataFrame.unionByName, [spark.read.schema(PART_SCHEMA).parquet(f"{root}/parts/{part}") for part in parts])
 
 
 def create_table(spark: SparkSession, root: str, rows: DataFrame | None = None) -> None:
