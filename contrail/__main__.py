@@ -78,6 +78,7 @@ JOBS = {
         streams.flight_table_append_stream,
         streams.ingest_bookings_stream,
         streams.flyer_stats_stream,
+        streams.flyer_stats_from_bookings_stream,
         streams.dedupe_stream_within_watermark,
         avro_flow.live_flyer_totals,
         flight_table.consolidate_tables_stream,

@@ -11,7 +11,7 @@ from contrail.functions.columns import computed_once
 from contrail.functions.times import is_valid_time
 from contrail.operators.transforms import conform_bookings, union_feeds
 from contrail.plans import table_path
-from contrail.plans.avro_jobs import DOUBLED_TOPICS, avro_records, both_avro_topics, registry
+from contrail.plans.avro_jobs import DOUBLED_TOPICS, both_avro_topics, registry
 from contrail.schemas import BOOKING_FIELDS
 from contrail.session import new_run_dir
 from contrail.sources.topics import airline_of, one_per_position, read_topic_table
