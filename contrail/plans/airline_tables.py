@@ -41,10 +41,18 @@ def with_arrival_date(records: DataFrame) -> DataFrame:
     return records.join(F.broadcast(days), ["topic", "partition"]).withColumn("arrival_date", F.array_max(F.transform(begun, lambda d: d["day"]))).drop("days")
 
 
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    return spark.read.schema(OUTBOX).parquet(outbox).select(OUTBOX.names)
+
+
 def fill_outbox(bookings: DataFrame, outbox: str) -> None:
-    """Write the bookings to publish and upsert, by ``airline`` and ``run``, unless that was done before."""
-    if not was_written(bookings.sparkSession, outbox):
-        bookings.hint("rebalance", "airline", "run").write.mode("overwrite").partitionBy("airline", "run").parquet(outbox)
+    """Write the bookings to publish and upsert, by ``airline`` and ``run``. Runs that the outbox holds already are left as they are."""
+    spark, fills = bookings.sparkSession, 0
+    while was_written(spark, f"{outbox}/fill={fills}"):
+        fills += 1
+    if fills:
+        bookings = bookings.join(F.broadcast(read_outbox(spark, outbox).select("airline", "run").distinct()), ["airline", "run"], "left_anti")
+    bookings.hint("rebalance", "airline", "run").write.mode("overwrite").partitionBy("airline", "run").parquet(f"{outbox}/fill={fills}")
 
 
 def publish_and_upsert(spark: SparkSession, base: str, tables: str) -> None:
@@ -53,7 +61,7 @@ def publish_and_upsert(spark: SparkSession, base: str, tables: str) -> None:
     Tables are created if missing, Sunset's with its landed rows. A run is published under its own name, which replaces
     an earlier attempt, and is done once its table's ledger says so.
     """
-    outbox = spark.read.schema(OUTBOX).parquet(f"{tables}/outbox")
+    outbox = read_outbox(spark, f"{tables}/outbox")
     runs = outbox.groupBy("airline", "run").count().orderBy("run").collect()
 
     def catch_up(airline: str) -> None:
@@ -108,7 +116,7 @@ def ingest_bookings_daily(spark: SparkSession, base: str, tables: str | None = N
     """Publish and upsert the Avro bookings of both airlines, one run for each arrival date; what every run changed.
 
     ``tables`` is the folder of the airline tables. They are created if missing; by default they are new. Days that the
-    tables have taken in already are left alone.
+    tables have taken in already are left alone, so land a day's records whole before calling this.
     """
     tables = tables or new_run_dir(spark, "airlines")
     writers = registry(spark, base)

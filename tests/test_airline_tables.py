@@ -82,13 +82,26 @@ def test_daily_runs_equal_one_upsert(spark, small):
 
     tables = new_run_dir(spark, "daily")
     runs = airline_tables.ingest_bookings_daily(spark, small, tables).collect()
-    changes = changes_of(spark.read.parquet(f"{tables}/outbox").where("airline = 'Sunset'"))
+    changes = changes_of(airline_tables.read_outbox(spark, f"{tables}/outbox").where("airline = 'Sunset'"))
     want = apply_changes(lake.read_booking_table(spark, f"{small}/sunset_airline.parquet"), latest_changes(changes)).select(BOOKING.names)
     got = B.read_table(spark, f"{tables}/sunset_airline")
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert max((r["arrival_date"], r["table_rows"]) for r in runs if r["airline"] == "Sunset")[1] == want.count()
 
 
+def test_days_that_are_landed_later_are_added(spark, small):
+    tables, first = new_run_dir(spark, "growing"), new_run_dir(spark, "first-days")
+    whole = sorted(map(tuple, airline_tables.ingest_bookings_daily(spark, small).collect()))
+    for name in ("schema_registry", "sunset_airline"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{first}/{name}.parquet")
+    for name in ("skyone_avro_topic", "sunset_avro_topic"):
+        records = airline_tables.with_arrival_date(spark.read.parquet(f"{small}/{name}.parquet").withColumnRenamed("timestamp", "event_time"))
+        records.where("arrival_date < '2026-03-05'").drop("arrival_date").withColumnRenamed("event_time", "timestamp").write.parquet(f"{first}/{name}.parquet")
+    early = sorted(map(tuple, airline_tables.ingest_bookings_daily(spark, first, tables).collect()))
+    assert early == [r for r in whole if r[1] < date(2026, 3, 5)] and 0 < len(early) < len(whole)
+    assert sorted(map(tuple, airline_tables.ingest_bookings_daily(spark, small, tables).collect())) == whole
+
+
 def test_arrival_dates(spark):
     days = [date(2026, 3, 2), date(2026, 3, 1), date(2026, 3, 4), date(2026, 3, 3), date(2026, 3, 5)]
     rows = [("t", p, i, datetime.combine(d, datetime.min.time()) + timedelta(hours=23)) for p in (0, 1) for i, d in enumerate(days[p:])]
