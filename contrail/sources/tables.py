@@ -58,7 +58,13 @@ def register_table(spark: SparkSession, name: str, path: str, using: str = "parq
 
 def scan_table(spark: SparkSession, name: str, streaming: bool = False) -> DataFrame:
     """A catalog table by name, as a batch or a streaming frame."""
-    return spark.readStream.table(name) if streaming else spark.table(name)
+    if not streaming:
+        return spark.table(name)
+    reader = spark.readStream
+    if not any(column.isPartition for column in spark.catalog.listColumns(name)):
+        # Without this Spark looks for partitions below the table's path, which fails where that is a single file.
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.table(name)
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_appended_rows_appear_once(spark, small):
         got.count()
     want = avro_jobs.consolidate_tables(spark, small)
     assert sorted(map(str, map(tuple, got.select(want.columns).collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_tables_of_one_file_are_followed(spark, small):
+    run = new_run_dir(spark, "one-file-test")
+    got = flight_table.consolidate_tables_stream(spark, small, f"{run}/kept-2")
+    want = avro_jobs.consolidate_tables(spark, small)
+    assert sorted(map(str, map(tuple, got.select(want.columns).collect()))) == sorted(map(str, map(tuple, want.collect())))
