@@ -11,18 +11,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.times import parse_time
+from contrail.sources.tables import MOST_BUCKETS, buckets_for
+
+#: Bytes of flights whose departures and arrivals one task sorts and counts. Spark's estimate goes by packed files; in memory they take a hundredfold.
+TASK_BYTES = 512 * 1024
 
 
 def count_overlaps(flights: DataFrame) -> DataFrame:
     """``flights``, which are distinct and depart before they arrive, with ``overlaps``.
 
     Counts run within each flyer's days and start from the totals of the days before, so a busy flyer's flights
-    are spread over many tasks.
+    are spread over many tasks. There are more tasks for more flights, so that each needs the same memory.
     """
     event = lambda time, departs: F.struct(parse_time(time).alias("time"), F.lit(departs).alias("departs"))
     # At the same time arrivals come first: a flight may depart just as another arrives.
     events = flights.select("*", F.explode(F.array(event("arrival_time", 0), event("departure_time", 1))).alias("event"))
     events = events.withColumn("day", F.to_date("event.time"))
+    tasks = buckets_for(flights, TASK_BYTES)
+    if tasks < MOST_BUCKETS:
+        events = events.repartition(tasks, "email_address", "day")
     departed, arrived = F.sum("event.departs"), F.sum(1 - F.col("event.departs"))
     days = events.groupBy("email_address", "day").agg(departed.alias("departed"), arrived.alias("arrived"))
     earlier = Window.partitionBy("email_address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -86,12 +86,14 @@ def insert_by_position(spark: SparkSession, table: str, view: str, columns: Iter
 
 #: Bytes of a table that one bucket holds, by Spark's estimate.
 BUCKET_BYTES = 128 * 1024 * 1024
+#: Buckets of a table at most. Rows that don't come from files have no known size and get as many.
+MOST_BUCKETS = 100_000
 
 
-def buckets_for(rows: DataFrame) -> int:
+def buckets_for(rows: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
     """How many buckets a table of ``rows`` is cut into, so that they keep their size as the data grows."""
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(1, min(100_000, -(-size // BUCKET_BYTES)))
+    return max(1, min(MOST_BUCKETS, -(-size // bucket_bytes)))
 
 
 def write_keyed(rows: DataFrame, table: str, location: str, key_cols: tuple[str, ...] = ("departure_airport_code", "flight_number")) -> None:

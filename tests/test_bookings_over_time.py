@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
+from contrail.operators import overlaps
 from contrail.operators.overlaps import count_overlaps
 from contrail.plans import lake
 from contrail.schemas import BOOKING
@@ -26,6 +28,16 @@ def test_overlaps_across_days_and_at_equal_times(spark):
     assert counted == {"long": 3, "inside": 1, "next": 2, "twin": 2, "after": 0, "other": 0}
 
 
+def test_more_flights_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "TASK_BYTES", 10_000)
+
+    def tasks(flights: int) -> int:
+        rows = spark.range(flights).selectExpr("string(id) AS email_address", "'2026-09-01 08:00:00' AS departure_time", "'2026-09-01 09:00:00' AS arrival_time")
+        return int(re.search(r"RepartitionByExpression \[.*\], (\d+)", count_overlaps(rows)._jdf.queryExecution().optimizedPlan().toString())[1])
+
+    assert tasks(100_000) >= 9 * tasks(10_000) > 9
+
+
 def test_history_skips_repeats_and_places_late_records(spark):
     base = new_run_dir(spark, "landed")
     key = {"email_address": "a@mail.example", "departure_airport_code": "LAX", "arrival_airport_code": "ORD"}
