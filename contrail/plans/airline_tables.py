@@ -45,14 +45,19 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     return spark.read.schema(OUTBOX).parquet(outbox).select(OUTBOX.names)
 
 
-def fill_outbox(bookings: DataFrame, outbox: str) -> None:
-    """Write the bookings to publish and upsert, by ``airline`` and ``run``. Runs that the outbox holds already are left as they are."""
+def fill_outbox(bookings: DataFrame, outbox: str, gather: bool = True) -> None:
+    """Write the bookings to publish and upsert, by ``airline`` and ``run``. Runs that the outbox holds already are left as they are.
+
+    Each run's bookings are gathered into few files first, which isn't needed where there is only one run.
+    """
     spark, fills = bookings.sparkSession, 0
     while was_written(spark, f"{outbox}/fill={fills}"):
         fills += 1
     if fills:
         bookings = bookings.join(F.broadcast(read_outbox(spark, outbox).select("airline", "run").distinct()), ["airline", "run"], "left_anti")
-    bookings.hint("rebalance", "airline", "run").write.mode("overwrite").partitionBy("airline", "run").parquet(f"{outbox}/fill={fills}")
+    if gather:
+        bookings = bookings.hint("rebalance", "airline", "run")
+    bookings.write.mode("overwrite").partitionBy("airline", "run").parquet(f"{outbox}/fill={fills}")
 
 
 def publish_and_upsert(spark: SparkSession, base: str, tables: str) -> None:
@@ -87,8 +92,10 @@ def build_airline_tables(spark: SparkSession, base: str, tables: str | None = No
     ``tables`` is the folder of the airline tables, which are new by default.
     """
     tables = tables or new_run_dir(spark, "airlines")
-    read = [decode_bookings(read_topic_table(spark, table_path(base, f"{name}_topic")), keep=("value",)).withColumn("airline", F.lit(airline)) for name, airline in AIRLINE_BY_TOPIC.items()]
-    fill_outbox(one_per_position(union_feeds(read)).withColumn("run", F.lit("landed")), f"{tables}/outbox")
+    # Copies are collapsed before decoding, so that only the payloads move, and once.
+    landed = {airline: one_per_position(read_topic_table(spark, table_path(base, f"{name}_topic")).drop("key")) for name, airline in AIRLINE_BY_TOPIC.items()}
+    read = [decode_bookings(records, keep=("value",)).withColumn("airline", F.lit(airline)) for airline, records in landed.items()]
+    fill_outbox(union_feeds(read).withColumn("run", F.lit("landed")), f"{tables}/outbox", gather=False)
     publish_and_upsert(spark, base, tables)
     names = {airline: f"airlines_{tables.rsplit('-', 1)[-1]}.{airline.lower()}_airline" for airline in AIRLINE_BY_TOPIC.values()}
     for airline, name in names.items():

@@ -107,3 +107,14 @@ def test_arrival_dates(spark):
     rows = [("t", p, i, datetime.combine(d, datetime.min.time()) + timedelta(hours=23)) for p in (0, 1) for i, d in enumerate(days[p:])]
     got = airline_tables.with_arrival_date(spark.createDataFrame(rows, "topic string, partition int, offset long, event_time timestamp")).collect()
     assert {(r["partition"], r["offset"]): r["arrival_date"] for r in got} == {(p, i): max(days[p : p + i + 1]) for p in (0, 1) for i in range(len(days) - p)}
+
+
+def test_landed_bookings_move_once_and_undecoded(spark, small, monkeypatch):
+    filled = []
+    fill = airline_tables.fill_outbox
+    monkeypatch.setattr(airline_tables, "fill_outbox", lambda bookings, *args, **options: (filled.append((bookings, options)), fill(bookings, *args, **options)))
+    airline_tables.ingest_bookings(spark, small)
+    ((bookings, options),) = filled
+    moves = [line for line in bookings._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert len(moves) == 2 and not any("ticket_price" in line for line in moves)
+    assert options == {"gather": False}
